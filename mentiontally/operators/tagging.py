@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mentiontally.operators.gazetteer import TermList
+from mentiontally.session import ship_package
 
 SPAN_STRUCT = T.StructType([
     T.StructField("label", T.StringType(), False),
@@ -190,6 +191,7 @@ def tag_entities(df: DataFrame, terms: TermList, text_col: str = "text",
     exercise the reject path.
     """
     spark = df.sparkSession
+    ship_package(spark)
     if terms.pieces == 1:
         broadcast = spark.sparkContext.broadcast(terms.piece(0))
         return df.mapInArrow(_tagger(broadcast, text_col, key_col, True, fail_when),

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from mentiontally.functions.formats import keyed_messages
 from mentiontally.operators import counts as C
+from mentiontally.operators import ingest_stats as I
+from mentiontally.operators import lookups as L
 from mentiontally.operators import mentions as M
 from mentiontally.operators.gazetteer import (gazetteer_terms as usable_terms, load_terms_from_table,
                                               validate_gazetteer as gazetteer_problems)
+from mentiontally.operators.tokens import token_table as split_tokens
 from mentiontally.session import new_run_dir
 from mentiontally.sources import messages as S
 from mentiontally.sources.tables import read_table
@@ -130,7 +133,7 @@ def skip_failed_records(spark: SparkSession, tables_dir: str, fail_when=None) ->
     text) can make the tagger refuse records on purpose.
     """
     tagged = _tagged(spark, tables_dir, keep=(), fail_when=fail_when)
-    return tagged.select("msg_id", F.size("spans").alias("n_spans"),
+    return tagged.select("msg_id", F.when(F.col("spans").isNotNull(), F.size("spans")).alias("n_spans"),
                          F.col("tag_error").alias("error"))
 
 
@@ -205,3 +208,47 @@ def approx_heavy_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_mention_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.mention_quantiles(_tagged(spark, tables_dir, keep=()))
+
+
+# -- lookups -----------------------------------------------------------------
+
+def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = load_terms_from_table(spark, tables_dir)
+    totals = C.location_counts(M.tagged_messages(_messages(spark, tables_dir), terms, keep=()))
+    totals = totals.withColumnRenamed("occurrences", "total")
+    return L.lookup_totals(read_table(spark, tables_dir, "lookups"), totals, max_places=terms.n_terms)
+
+
+def lookup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with the total of the place it names, null on a miss."""
+    return _replies(spark, tables_dir).select("request_id", "args", "individual_count")
+
+
+def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lookup_misses(_replies(spark, tables_dir))
+
+
+def client_lookup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.client_lookup_stats(_replies(spark, tables_dir))
+
+
+def lookup_totals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request answered with the mentions stamped no later than it."""
+    mentions = M.location_mentions(_tagged(spark, tables_dir, keep=("record_ts",)), ("record_ts",))
+    return L.lookup_totals_as_of(read_table(spark, tables_dir, "lookups"), mentions)
+
+
+# -- tokens and delivery -----------------------------------------------------
+
+def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word tokens of every distinct message, with code point offsets."""
+    texts = M.message_texts(_messages(spark, tables_dir)).distinct()
+    return split_tokens(texts)
+
+
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.late_messages(_messages(spark, tables_dir))
+
+
+def feed_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.feed_ingest_stats(_messages(spark, tables_dir), _tagged(spark, tables_dir, keep=()))

@@ -56,3 +56,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    Executors unpickle the taggers by reference to this package. When the job
+    was not submitted with ``--py-files``, the package is zipped on the
+    driver and added with ``addPyFile``, which copies it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="mentiontally-pkg-")
+    archive = os.path.join(folder, "mentiontally.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(dirpath, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
