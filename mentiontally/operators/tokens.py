@@ -26,53 +26,74 @@ TOKEN_FIELDS = [
     T.StructField("token_end", T.IntegerType(), False),
 ]
 
-_PATTERN = []
+# Word tokens: maximal runs of letters and digits.
+WORD_PATTERN = r"[\p{L}\p{N}]+"
+# Tagger tokens: words, and every other non-space character on its own, the
+# way the labelled corpus splits punctuation.
+TAGGER_PATTERN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
 
+_PATTERNS: dict[str, object] = {}
 
-def _word_pattern():
-    if not _PATTERN:
+
+def _compiled(pattern: str):
+    compiled = _PATTERNS.get(pattern)
+    if compiled is None:
         import regex
 
-        _PATTERN.append(regex.compile(r"[\p{L}\p{N}]+"))
-    return _PATTERN[0]
+        compiled = _PATTERNS[pattern] = regex.compile(pattern)
+    return compiled
 
 
-def word_tokens(text: str) -> list[tuple[str, int, int]]:
-    """(token, begin, end) for every letter-or-digit run of ``text``."""
-    return [(m.group(), m.start(), m.end()) for m in _word_pattern().finditer(text)]
+def word_tokens(text: str, pattern: str = WORD_PATTERN) -> list[tuple[str, int, int]]:
+    """(token, begin, end) for every match of ``pattern`` in ``text``."""
+    return [(m.group(), m.start(), m.end()) for m in _compiled(pattern).finditer(text)]
 
 
-def _tokenize(key_cols: list[str], text_col: str):
+def _tokenize(key_cols: list[str], text_col: str, pattern: str = WORD_PATTERN, gaps: bool = False):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
             keys = [batch.column(batch.schema.get_field_index(k)) for k in key_cols]
-            take, pos, tok, beg, end = [], [], [], [], []
+            take, pos, tok, beg, end, gap = [], [], [], [], [], []
             for i, text in enumerate(texts):
                 if not text:
                     continue
-                for j, (t, b, e) in enumerate(word_tokens(text)):
+                last = 0
+                for j, (t, b, e) in enumerate(word_tokens(text, pattern)):
                     take.append(i)
                     pos.append(j)
                     tok.append(t)
                     beg.append(b)
                     end.append(e)
+                    gap.append(text[last:b])
+                    last = e
             idx = pa.array(take, type=pa.int64())
             cols = [k.take(idx) for k in keys] + [
                 pa.array(pos, pa.int32()), pa.array(tok, pa.string()),
                 pa.array(beg, pa.int32()), pa.array(end, pa.int32())]
-            yield pa.RecordBatch.from_arrays(cols, names=key_cols + ["pos", "token", "token_begin",
-                                                                     "token_end"])
+            names = key_cols + ["pos", "token", "token_begin", "token_end"]
+            if gaps:
+                cols.append(pa.array(gap, pa.string()))
+                names.append("gap")
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return run
 
 
 def token_table(texts: DataFrame, key_cols: tuple[str, ...] = ("msg_id",),
-                text_col: str = "text") -> DataFrame:
-    """One row per token: (*key_cols, pos, token, token_begin, token_end)."""
+                text_col: str = "text", pattern: str = WORD_PATTERN, gaps: bool = False) -> DataFrame:
+    """One row per token: (*key_cols, pos, token, token_begin, token_end).
+
+    With ``gaps`` each row also carries ``gap``, the text between the
+    previous token and this one, so that any run of tokens can be turned
+    back into its exact slice of the text.
+    """
     ship_package(texts.sparkSession)
     keys = list(key_cols)
-    schema = T.StructType([texts.schema[k] for k in keys] + TOKEN_FIELDS)
-    return texts.select(*keys, text_col).mapInArrow(_tokenize(keys, text_col), schema)
+    fields = [texts.schema[k] for k in keys] + TOKEN_FIELDS
+    if gaps:
+        fields.append(T.StructField("gap", T.StringType(), False))
+    return texts.select(*keys, text_col).mapInArrow(_tokenize(keys, text_col, pattern, gaps),
+                                                    T.StructType(fields))

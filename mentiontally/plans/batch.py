@@ -252,3 +252,57 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.feed_ingest_stats(_messages(spark, tables_dir), _tagged(spark, tables_dir, keep=()))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ----------------
+
+# Usable terms: valid rows (letter or digit at both ends, one of the three
+# labels), terms whose valid rows agree on one label.
+USABLE_TERMS_SQL = r"""
+WITH valid AS (
+  SELECT term, label FROM gazetteer
+  WHERE term IS NOT NULL AND term <> ''
+    AND regexp_matches(term, '(?s)^[\p{L}\p{N}](.*[\p{L}\p{N}])?$')
+    AND label IN ('PERSON', 'LOCATION', 'ORGANIZATION'))
+SELECT term, min(label) AS label FROM valid GROUP BY term HAVING count(DISTINCT label) = 1
+"""
+
+# Gazetteer rows the term list cannot use, with the first reason that applies.
+UNUSABLE_TERM_ROWS_SQL = r"""
+WITH checked AS (
+  SELECT term_id, term, label,
+    CASE WHEN term IS NULL THEN 'null_term'
+         WHEN term = '' THEN 'empty_term'
+         WHEN NOT regexp_matches(term, '(?s)^[\p{L}\p{N}](.*[\p{L}\p{N}])?$') THEN 'edge_not_alnum'
+         WHEN label IS NULL OR label NOT IN ('PERSON', 'LOCATION', 'ORGANIZATION') THEN 'bad_label'
+    END AS reason
+  FROM gazetteer),
+conflicts AS (
+  SELECT term FROM checked WHERE reason IS NULL GROUP BY term HAVING count(DISTINCT label) > 1)
+SELECT term_id, term, label,
+  coalesce(reason, CASE WHEN term IN (SELECT term FROM conflicts) THEN 'label_conflict' END) AS reason
+FROM checked
+WHERE reason IS NOT NULL OR term IN (SELECT term FROM conflicts)
+"""
+
+# Replayed deliveries collapsed.
+DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"
+
+# Messages with a null or zero-length body.
+REJECTED_MESSAGES_SQL = """
+SELECT DISTINCT msg_id, topic_partition, topic_offset,
+  CASE WHEN value IS NULL THEN 'null_value' ELSE 'empty_value' END AS reason
+FROM messages WHERE value IS NULL OR octet_length(value) = 0
+"""
+
+# Records stamped more than an hour before the latest earlier record of their partition.
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, topic_partition, topic_offset, record_ts FROM messages),
+p AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY topic_partition ORDER BY topic_offset
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+  FROM m)
+SELECT msg_id, topic_partition, topic_offset, record_ts, prior_max_ts,
+  CAST(floor((epoch_us(prior_max_ts) - epoch_us(record_ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM p WHERE epoch_us(prior_max_ts) - epoch_us(record_ts) > 3600000000
+"""
