@@ -14,12 +14,12 @@ from mentiontally.streaming.source import read_lookup_stream, read_text_stream
 
 TERMS = [("London", "LOCATION"), ("LONDON", "LOCATION"), ("Paris", "LOCATION"),
          ("United States", "LOCATION"), ("King's Cross", "LOCATION"), ("Scotland", "LOCATION"),
-         ("Holmes", "PERSON"), ("Watson", "PERSON"), ("Scotland Yard", "ORGANIZATION")]
+         ("Harlow", "PERSON"), ("Brandt", "PERSON"), ("Scotland Bank", "ORGANIZATION")]
 
 # Four made-up batches; message 2 is delivered again in batch 3.
 BATCHES = [
-    [(1, "Holmes left London for Paris."), (2, "London, always London.")],
-    [(3, "Watson wrote from the United States to Scotland Yard."), (4, ""), (5, None),
+    [(1, "Harlow left London for Paris."), (2, "London, always London.")],
+    [(3, "Brandt wrote from the United States to Scotland Bank."), (4, ""), (5, None),
      (6, "LONDON is not London.")],
     [(7, "Nothing happened.")],
     [(8, "From King's Cross to Paris."), (9, "From King's Cross to Paris."), (2, "London, always London.")],
@@ -103,7 +103,7 @@ def test_lookup_stream_replies_once(spark, terms, scratch):
     reqs = [(1, "c", datetime.datetime(2026, 3, 2), "United States"), (2, "c", datetime.datetime(2026, 3, 2), "London"),
             (3, "d", datetime.datetime(2026, 3, 2), "London"), (4, "d", datetime.datetime(2026, 3, 2), "london"),
             (5, "d", datetime.datetime(2026, 3, 2), "London Paris"), (6, "e", datetime.datetime(2026, 3, 2), "Scotland"),
-            (7, "e", datetime.datetime(2026, 3, 2), "Holmes"), (8, "e", datetime.datetime(2026, 3, 2), "")]
+            (7, "e", datetime.datetime(2026, 3, 2), "Harlow"), (8, "e", datetime.datetime(2026, 3, 2), "")]
     df = spark.createDataFrame(reqs, "request_id long, client string, requested_ts timestamp, args string")
     df.coalesce(1).write.parquet(f"{scratch}/req/b00000")
     df.coalesce(1).write.parquet(f"{scratch}/req/b00001")

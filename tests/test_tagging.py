@@ -13,14 +13,14 @@ from mentiontally.plans import batch as B
 HAND_TERMS = [
     ("London", "LOCATION"), ("LONDON", "LOCATION"), ("Paris", "LOCATION"),
     ("United States", "LOCATION"), ("King's Cross", "LOCATION"), ("Scotland", "LOCATION"),
-    ("Holmes", "PERSON"), ("Watson", "PERSON"), ("Scotland Yard", "ORGANIZATION"),
+    ("Harlow", "PERSON"), ("Brandt", "PERSON"), ("Scotland Bank", "ORGANIZATION"),
 ]
 
 # Made-up sentences exercising each tagging rule.
 HAND_CASES = [
-    ("Holmes left London for Paris.", [("PERSON", 0, 6), ("LOCATION", 12, 18), ("LOCATION", 23, 28)]),
+    ("Harlow left London for Paris.", [("PERSON", 0, 6), ("LOCATION", 12, 18), ("LOCATION", 23, 28)]),
     ("London, always London.", [("LOCATION", 0, 6), ("LOCATION", 15, 21)]),
-    ("Watson wrote from the United States to Scotland Yard.",
+    ("Brandt wrote from the United States to Scotland Bank.",
      [("PERSON", 0, 6), ("LOCATION", 22, 35), ("ORGANIZATION", 39, 52)]),
     ("LONDON is not London.", [("LOCATION", 0, 6), ("LOCATION", 14, 20)]),
     ("Nothing happened.", []),
@@ -28,7 +28,7 @@ HAND_CASES = [
     ("\U0001F600 London", [("LOCATION", 2, 8)]),
     ("Londoner in London's fog", [("LOCATION", 12, 18)]),
     ("éLondon", []),
-    ("Scotland Yards", [("LOCATION", 0, 8)]),
+    ("Scotland Banks", [("LOCATION", 0, 8)]),
     ("   ", []),
     ("United\nStates", []),
 ]
