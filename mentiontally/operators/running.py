@@ -23,24 +23,39 @@ def exclusive_running(df: DataFrame, partition_cols: list[str], order_col: str,
 
     ``order_col`` must be an integer column.
     """
-    agg = _AGG[func]
-    value = F.col(value) if isinstance(value, str) else value
+    return exclusive_running_many(df, partition_cols, order_col, [(value, func, out_col)], bucket_width)
+
+
+def exclusive_running_many(df: DataFrame, partition_cols: list[str], order_col: str,
+                           specs: list[tuple[Column | str, str, str]],
+                           bucket_width: int = 1_000_000) -> DataFrame:
+    """Several running values in one pass; ``specs`` holds (value, func, out_col)."""
     bucket = "__bucket"
-    rows = df.withColumn("__value", value).withColumn(
-        bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    per_bucket = rows.groupBy(*partition_cols, bucket).agg(agg("__value").alias("__bagg"))
-    carried = per_bucket.withColumn("__before", agg("__bagg").over(
-        Window.partitionBy(*partition_cols).orderBy(bucket)
-        .rowsBetween(Window.unboundedPreceding, -1))).drop("__bagg")
-    inside = rows.withColumn("__inside", agg("__value").over(
-        Window.partitionBy(*partition_cols, bucket).orderBy(order_col)
-        .rangeBetween(Window.unboundedPreceding, -1)))
+    rows = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    for i, (value, _, _) in enumerate(specs):
+        rows = rows.withColumn(f"__v{i}", F.col(value) if isinstance(value, str) else value)
+    per_bucket = rows.groupBy(*partition_cols, bucket).agg(
+        *[_AGG[func](f"__v{i}").alias(f"__b{i}") for i, (_, func, _) in enumerate(specs)])
+    over_buckets = (Window.partitionBy(*partition_cols).orderBy(bucket)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select(*partition_cols, bucket, *[
+        _AGG[func](f"__b{i}").over(over_buckets).alias(f"__c{i}") for i, (_, func, _) in enumerate(specs)])
+    in_bucket = (Window.partitionBy(*partition_cols, bucket).orderBy(order_col)
+                 .rangeBetween(Window.unboundedPreceding, -1))
+    inside = rows
+    for i, (_, func, _) in enumerate(specs):
+        inside = inside.withColumn(f"__i{i}", _AGG[func](f"__v{i}").over(in_bucket))
     joined = inside.join(carried, [*partition_cols, bucket], "left")
-    if func == "sum":
-        combined = F.when(F.col("__inside").isNull() & F.col("__before").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce("__inside", F.lit(0)) + F.coalesce("__before", F.lit(0)))
-    elif func == "max":
-        combined = F.greatest("__inside", "__before")
-    else:
-        combined = F.least("__inside", "__before")
-    return joined.withColumn(out_col, combined).drop(bucket, "__value", "__inside", "__before")
+    drop = [bucket]
+    for i, (_, func, out_col) in enumerate(specs):
+        a, b = F.col(f"__i{i}"), F.col(f"__c{i}")
+        if func == "sum":
+            combined = F.when(a.isNull() & b.isNull(), F.lit(None)) \
+                .otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+        elif func == "max":
+            combined = F.greatest(a, b)
+        else:
+            combined = F.least(a, b)
+        joined = joined.withColumn(out_col, combined)
+        drop += [f"__v{i}", f"__i{i}", f"__c{i}"]
+    return joined.drop(*drop)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mentiontally.functions.text import prefixes, starts_capitalised, suffixes, word_shape
 from mentiontally.operators import features as X
 from mentiontally.session import ship_package
 
@@ -30,22 +31,50 @@ LABELS = ("O", "PERSON", "LOCATION", "ORGANIZATION")
 START = "START"
 # Largest model collected and broadcast for decoding.
 MAX_MODEL_FEATURES = 5_000_000
+# Training rows per partition. Each L-BFGS step sends one dense gradient
+# (features x labels) per partition, so partitions follow the data size,
+# not the cluster's default parallelism.
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def sequence_features(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame) -> DataFrame:
+def sequence_features(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
+                      width: int = X.CONTEXT_WIDTH) -> DataFrame:
     """(seq_id, pos, features) for tokens (seq_id, pos, token).
 
     Word, prefixes and suffixes up to six, shape, previous and next word and
     shape, bags of five words each side, distributional cluster and the
     capitalised-recurrence flag. Context never crosses a sequence.
+
+    One grouping by (seq_id, pos) gathers each token with its neighbours;
+    the token's own columns ride along as the member at offset 0, so no
+    further join on (seq_id, pos) is needed. Lookups into the spelling map
+    and the lexicon are equality joins on small tables.
     """
     base = tokens.select("seq_id", "pos", "token")
-    featured = X.token_features(X.normalize_tokens(base, spellings))
-    context = X.context_features(featured)
-    clusters = X.word_cluster_features(base, lexicon).select("seq_id", "pos", "cluster")
-    recurs = X.recurrence_features(base).select("seq_id", "pos", "recurs")
-    both = featured.join(context, ["seq_id", "pos"]).join(clusters, ["seq_id", "pos"]) \
-        .join(recurs, ["seq_id", "pos"])
+    counts = base.groupBy("seq_id", "token").agg(F.count(F.lit(1)).alias("n"))
+    enriched = (X.normalize_tokens(base, spellings)
+                .join(X.word_clusters(lexicon).withColumnRenamed("word", "token"), "token", "left")
+                .join(counts, ["seq_id", "token"])
+                .select("seq_id", "pos", "norm",
+                        word_shape("norm").alias("shape"),
+                        F.coalesce("cluster", F.lit(-1)).alias("cluster"),
+                        (starts_capitalised("token") & (F.col("n") > 1)).alias("recurs")))
+    offsets = F.array(*[F.lit(k) for k in range(-width, width + 1)])
+    sent = (enriched.select("*", F.explode(offsets).alias("k"))
+            .withColumn("target", F.col("pos") - F.col("k")))
+    k = F.col("k")
+    g = sent.groupBy("seq_id", F.col("target").alias("pos")).agg(
+        F.max(F.when(k == 0, F.col("norm"))).alias("norm"),
+        F.max(F.when(k == 0, F.col("shape"))).alias("shape"),
+        F.max(F.when(k == 0, F.col("cluster"))).alias("cluster"),
+        F.max(F.when(k == 0, F.col("recurs"))).alias("recurs"),
+        F.max(F.when(k == -1, F.col("norm"))).alias("prev_word"),
+        F.max(F.when(k == 1, F.col("norm"))).alias("next_word"),
+        F.max(F.when(k == -1, F.col("shape"))).alias("prev_shape"),
+        F.max(F.when(k == 1, F.col("shape"))).alias("next_shape"),
+        F.array_sort(F.collect_set(F.when(k < 0, F.col("norm")))).alias("left_bag"),
+        F.array_sort(F.collect_set(F.when(k > 0, F.col("norm")))).alias("right_bag"))
+    both = g.where(F.col("norm").isNotNull())
 
     def tagged(prefix, col):
         return F.concat(F.lit(prefix), F.col(col))
@@ -58,11 +87,11 @@ def sequence_features(tokens: DataFrame, spellings: DataFrame, lexicon: DataFram
         F.when(F.col("recurs"), F.lit("REC"))), lambda x: x.isNotNull())
     feats = F.concat(
         singles,
-        F.transform("prefixes", lambda p: F.concat(F.lit("P="), p)),
-        F.transform("suffixes", lambda s: F.concat(F.lit("S="), s)),
+        F.transform(prefixes("norm"), lambda p: F.concat(F.lit("P="), p)),
+        F.transform(suffixes("norm"), lambda s: F.concat(F.lit("S="), s)),
         F.transform("left_bag", lambda w: F.concat(F.lit("LB="), w)),
         F.transform("right_bag", lambda w: F.concat(F.lit("RB="), w)))
-    return both.select("seq_id", "pos", feats.alias("features"))
+    return both.select("seq_id", F.col("pos").cast("int"), feats.alias("features"))
 
 
 def with_previous_label(labelled: DataFrame) -> DataFrame:
@@ -87,7 +116,7 @@ class TaggerModel:
 
 
 def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
-                 max_iter: int = 40, reg: float = 1e-4, vocab_size: int = 1 << 20,
+                 max_iter: int = 25, reg: float = 1e-4, vocab_size: int = 1 << 20,
                  min_df: float = 1.0) -> TaggerModel:
     """Fit the model on labelled tokens (seq_id, pos, token, label).
 
@@ -97,7 +126,8 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer
 
-    labelled = tokens.where(F.col("label").isin(*LABELS)).select("seq_id", "pos", "token", "label")
+    labelled = (tokens.where(F.col("label").isin(*LABELS))
+                .select("seq_id", "pos", "token", "label").persist())
     feats = sequence_features(labelled, spellings, lexicon)
     rows = (with_previous_label(labelled).join(feats, ["seq_id", "pos"])
             .select(F.concat("features", F.array(F.concat(F.lit("PL="), F.col("prev_label"))))
@@ -105,6 +135,8 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
                     F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("label"))
                     .cast("double").alias("y")))
     rows = rows.withColumn("y", F.col("y") - 1).persist()
+    n_rows = rows.count()
+    rows = rows.coalesce(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION)))
     vectorizer = CountVectorizer(inputCol="features", outputCol="vec", binary=True,
                                  vocabSize=vocab_size, minDF=min_df).fit(rows)
     data = vectorizer.transform(rows)
@@ -112,6 +144,7 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
                                maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
                                standardization=False).fit(data)
     rows.unpersist()
+    labelled.unpersist()
     coef = model.coefficientMatrix.toArray()
     intercept = model.interceptVector.toArray()
     n_classes = coef.shape[0]

@@ -49,7 +49,7 @@ def _features(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> DataFr
 
 def predict_held_out(spark: SparkSession, tables_dir: str, model: TR.TaggerModel) -> DataFrame:
     """(seq_id, pos, token, label, predicted) for every held-out token."""
-    held = corpus_split(spark, tables_dir, "test")
+    held = corpus_split(spark, tables_dir, "test").persist()
     predicted = TR.decode(_features(spark, tables_dir, held), model)
     return held.join(predicted, ["seq_id", "pos"]).select("seq_id", "pos", "token", "label", "predicted")
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentiontally.operators.running import exclusive_running
+from mentiontally.operators.running import exclusive_running_many
 
 LINES_PER_BUCKET = 100_000
 
@@ -44,14 +44,11 @@ def corpus_line_rejects(lines: DataFrame) -> DataFrame:
 def labelled_corpus_scan(lines: DataFrame, bucket_width: int = LINES_PER_BUCKET) -> DataFrame:
     """(seq_id, pos, token, label, file_name), one row per well-formed line."""
     parsed = _parsed(lines.select("line_id", "file_name", "line_no", "line"))
-    # Line number where the current run of non-break lines starts.
-    with_break = exclusive_running(
+    # Per line: the last break line before it, and the well-formed lines before it.
+    with_count = exclusive_running_many(
         parsed, ["file_name"], "line_no",
-        F.when(F.col("is_break"), F.col("line_no")), "max", "last_break", bucket_width)
-    # Well-formed lines before this one in the file.
-    with_count = exclusive_running(
-        with_break, ["file_name"], "line_no",
-        F.col("well_formed").cast("long"), "sum", "wf_before", bucket_width)
+        [(F.when(F.col("is_break"), F.col("line_no")), "max", "last_break"),
+         (F.col("well_formed").cast("long"), "sum", "wf_before")], bucket_width)
     # A run is keyed by the break line before it (0 when none: line_no is 1-based).
     body = (with_count.where(~F.col("is_break"))
             .withColumn("run", F.coalesce("last_break", F.lit(0)))
