@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mentiontally.functions.formats import keyed_messages
 from mentiontally.operators.counts import location_counts
 from mentiontally.operators.gazetteer import TermList
+from mentiontally.operators.lookups import drop_lookup_misses, lookup_totals
 from mentiontally.operators.mentions import location_mentions
 from mentiontally.operators.tagging import tag_entities
 from mentiontally.sources.messages import decoded_text, reject_reason
@@ -252,13 +253,14 @@ def latest_watched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
-                   dedup: bool = True) -> StreamingQuery:
+                   dedup: bool = True, max_places: int | None = None) -> StreamingQuery:
     """Answer a stream of lookups against the latest committed totals.
 
     Each batch re-reads the totals (a static read lists its files once), so
     answers follow the totals as they grow. Misses give no reply. With
     ``dedup`` a request delivered again adds no reply: request ids are kept
     in stream state, and each batch's replies replace that batch's folder.
+    ``max_places`` (the size of the term list) lets the totals be broadcast.
     """
     spark = requests.sparkSession
     done = TB.committed_ids(spark, cfg.root)
@@ -267,9 +269,9 @@ def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in done:
             return
-        totals = TB.read_totals(spark, totals_root).select(
-            F.col("place").alias("args"), F.col("total").alias("individual_count"))
-        replies = batch.join(totals, "args").select("request_id", "args", "individual_count")
+        totals = TB.read_totals(spark, totals_root)
+        replies = drop_lookup_misses(lookup_totals(batch, totals, max_places=max_places)) \
+            .select("request_id", "args", "individual_count")
         TB.write_batch(replies, f"{cfg.root}/replies", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
         done.add(batch_id)
