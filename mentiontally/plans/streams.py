@@ -174,7 +174,7 @@ def main(argv: list[str] | None = None) -> None:
     cfg = P.PipelineConfig(args.job_name, args.root, output_topic=args.output_topic,
                            broker=args.broker, merge_every=100)
     P.publish_location_counts(stream, terms, cfg, keep_totals=args.pipeline == "totals",
-                              trigger={"processingTime": "5 seconds"})
+                              trigger={"processingTime": "5 seconds"}, forever=True)
 
 
 if __name__ == "__main__":

@@ -71,9 +71,11 @@ def tagged_stream(stream: DataFrame, terms: TermList, keep: tuple[str, ...] = ()
     return tagged.dropDuplicates(["msg_id"])
 
 
-def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
-    """Start a query and wait: until the input is consumed, or until
-    ``stop_after_batches`` batches have run (then stop it, possibly mid-batch)."""
+def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = None,
+         forever: bool = False) -> StreamingQuery:
+    """Start a query and wait: until the input is consumed, until
+    ``stop_after_batches`` batches have run (then stop it, possibly mid-batch),
+    or, with ``forever``, until the query is stopped from outside."""
     if stop_after_batches is not None:
         query = writer.trigger(processingTime="0 seconds").start()
         while True:
@@ -87,6 +89,9 @@ def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = N
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+    elif forever:
+        query = writer.trigger(**trigger).start()
+        query.awaitTermination()
     else:
         query = writer.trigger(**trigger).start()
         query.processAllAvailable()
@@ -116,7 +121,7 @@ def _publish(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
 
 def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig,
                             keep_totals: bool = False, trigger: dict | None = None,
-                            stop_after_batches: int | None = None) -> StreamingQuery:
+                            stop_after_batches: int | None = None, forever: bool = False) -> StreamingQuery:
     """Tag, count LOCATION mentions per micro-batch and publish one keyed
     message per place and batch. With ``keep_totals`` the counts also go to
     the committed deltas table behind the running totals."""
@@ -138,7 +143,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
 
     writer = (tagged_stream(stream, terms).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer, trigger, stop_after_batches)
+    return _run(writer, trigger, stop_after_batches, forever)
 
 
 def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> StreamingQuery:
