@@ -42,18 +42,21 @@ def text_stream_source(spark: SparkSession, landing: str, root: str) -> DataFram
                 "feed", "value")
 
 
-def stream_batch_counts(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_batch_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
+        tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, place, occurrences): LOCATION counts of each micro-batch."""
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_batch_counts(_stream(spark, landing), terms, P.PipelineConfig("stream_batch_counts", root))
+    P.stream_batch_counts(_stream(spark, landing), terms, P.PipelineConfig("stream_batch_counts", root, tag_partitions=tag_partitions))
     return TB.committed_deltas(spark, root)
 
 
 def publish_location_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                            legacy: bool = False) -> DataFrame:
+                            legacy: bool = False,
+        tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, key, value): the keyed messages published per batch."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("publish_location_counts", root, legacy_format=legacy)
+    cfg = P.PipelineConfig("publish_location_counts", root, legacy_format=legacy,
+                           tag_partitions=tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg)
     published = spark.read.parquet(f"{root}/published")
     return (published.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi")
@@ -61,21 +64,25 @@ def publish_location_counts(spark: SparkSession, landing: str, tables_dir: str,
 
 
 def queryable_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                     merge_every: int = 2) -> DataFrame:
+                     merge_every: int = 2,
+        tag_partitions: int | None = None) -> DataFrame:
     """(place, total) after the whole topic is consumed: published per-batch
     counts, committed deltas and snapshots folded every ``merge_every`` batches."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("queryable_totals", root, merge_every=merge_every)
+    cfg = P.PipelineConfig("queryable_totals", root, merge_every=merge_every,
+                           tag_partitions=tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
     return TB.read_totals(spark, root)
 
 
 def resume_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                          stop_after_batches: int = 2) -> DataFrame:
+                          stop_after_batches: int = 2,
+        tag_partitions: int | None = None) -> DataFrame:
     """Run the totals stream, stop it after a few batches, restart it from the
     same checkpoint and consume the rest; returns the final totals."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("resume_running_totals", root, merge_every=2)
+    cfg = P.PipelineConfig("resume_running_totals", root, merge_every=2,
+                           tag_partitions=tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True,
                               stop_after_batches=stop_after_batches)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
@@ -87,35 +94,39 @@ def totals_table(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_totals(spark, root)
 
 
-def merge_totals_snapshot(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def merge_totals_snapshot(spark: SparkSession, landing: str, tables_dir: str, root: str,
+        tag_partitions: int | None = None) -> DataFrame:
     """Build the committed deltas with the publishing stream, then fold them
     into the stored snapshot; a second merge changes nothing."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("merge_totals_snapshot", root)
+    cfg = P.PipelineConfig("merge_totals_snapshot", root, tag_partitions=tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
     TB.merge_totals_snapshot(spark, root)
     return TB.merge_totals_snapshot(spark, root)
 
 
-def stream_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
+        tag_partitions: int | None = None) -> DataFrame:
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_running_totals(_stream(spark, landing), terms, P.PipelineConfig("stream_running_totals", root))
+    P.stream_running_totals(_stream(spark, landing), terms, P.PipelineConfig("stream_running_totals", root, tag_partitions=tag_partitions))
     return P.latest_running_totals(spark, root)
 
 
-def stream_entity_spans(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_entity_spans(spark: SparkSession, landing: str, tables_dir: str, root: str,
+        tag_partitions: int | None = None) -> DataFrame:
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_entity_spans(_stream(spark, landing), terms, P.PipelineConfig("stream_entity_spans", root))
+    P.stream_entity_spans(_stream(spark, landing), terms, P.PipelineConfig("stream_entity_spans", root, tag_partitions=tag_partitions))
     spans = spark.read.parquet(f"{root}/spans")
     return (spans.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi")
             .select("msg_id", "label", "span_begin", "span_end", "mention"))
 
 
 def watch_places(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                 every: str = "5 seconds") -> DataFrame:
+                 every: str = "5 seconds",
+        tag_partitions: int | None = None) -> DataFrame:
     terms = load_terms_from_table(spark, tables_dir)
     P.watch_places(_stream(spark, landing), terms, read_table(spark, tables_dir, "watchlist"),
-                   P.PipelineConfig("watch_places", root), every=every)
+                   P.PipelineConfig("watch_places", root, tag_partitions=tag_partitions), every=every)
     return P.latest_watched(spark, root)
 
 
@@ -127,16 +138,18 @@ def answer_lookups(spark: SparkSession, lookup_landing: str, totals_root: str, r
 
 
 def watermarked_hourly_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                              lateness: str = "1 hour") -> DataFrame:
+                              lateness: str = "1 hour",
+        tag_partitions: int | None = None) -> DataFrame:
     terms = load_terms_from_table(spark, tables_dir)
     P.watermarked_hourly_counts(_stream(spark, landing), terms,
-                                P.PipelineConfig("watermarked_hourly_counts", root), lateness=lateness)
+                                P.PipelineConfig("watermarked_hourly_counts", root, tag_partitions=tag_partitions), lateness=lateness)
     return P.latest_window_counts(spark, root)
 
 
-def count_consistency_audit(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def count_consistency_audit(spark: SparkSession, landing: str, tables_dir: str, root: str,
+        tag_partitions: int | None = None) -> DataFrame:
     """Published deltas, stored totals and a batch recount, side by side per place."""
-    totals = queryable_totals(spark, landing, tables_dir, root)
+    totals = queryable_totals(spark, landing, tables_dir, root, tag_partitions=tag_partitions)
     deltas = TB.committed_deltas(spark, root).groupBy("place").agg(
         F.sum("occurrences").cast("bigint").alias("delta_sum"))
     terms = load_terms_from_table(spark, tables_dir)

@@ -37,6 +37,10 @@ class PipelineConfig:
     ``output_topic`` and ``broker`` publish counts to Kafka; without them the
     keyed messages go to ``<root>/published``. ``merge_every`` folds the
     committed deltas into a new totals snapshot every that many batches.
+    ``tag_partitions`` spreads each micro-batch over that many tasks before
+    tagging, for sources that hand over few splits per batch (a small landed
+    file is one split); leave it unset when the source already splits
+    batches (Kafka with ``minPartitions``, large files), so no text moves.
     """
 
     job_name: str
@@ -46,6 +50,7 @@ class PipelineConfig:
     kafka_options: dict[str, str] = field(default_factory=dict)
     legacy_format: bool = False
     merge_every: int = 0
+    tag_partitions: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -53,7 +58,7 @@ class PipelineConfig:
 
 
 def tagged_stream(stream: DataFrame, terms: TermList, keep: tuple[str, ...] = (),
-                  watermark: str | None = None) -> DataFrame:
+                  watermark: str | None = None, spread: int | None = None) -> DataFrame:
     """(msg_id, *keep, reason, spans, tag_error), one row per message id.
 
     Null and empty bodies keep their row with a ``reason`` and no spans, so
@@ -64,6 +69,8 @@ def tagged_stream(stream: DataFrame, terms: TermList, keep: tuple[str, ...] = ()
     cols = [c for c in keep if c != "record_ts"]
     rows = stream.select("msg_id", *cols, "record_ts", reject_reason("value").alias("reason"),
                          F.when(F.octet_length("value") > 0, decoded_text("value")).alias("text"))
+    if spread:
+        rows = rows.repartition(spread)
     tagged = tag_entities(rows, terms, text_col="text", key_col="msg_id").drop("text")
     if watermark:
         return (tagged.withWatermark("record_ts", watermark)
@@ -141,7 +148,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
         if keep_totals and cfg.merge_every and (batch_id + 1) % cfg.merge_every == 0:
             TB.merge_totals_snapshot(spark, cfg.root)
 
-    writer = (tagged_stream(stream, terms).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer, trigger, stop_after_batches, forever)
 
@@ -158,7 +165,7 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         TB.commit_batch(spark, cfg.root, batch_id)
         done.add(batch_id)
 
-    writer = (tagged_stream(stream, terms).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -202,7 +209,7 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         done.add(batch_id)
         batch.unpersist()
 
-    writer = (tagged_stream(stream, terms).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -213,7 +220,7 @@ def stream_running_totals(stream: DataFrame, terms: TermList, cfg: PipelineConfi
     Update mode emits the changed totals of each batch to ``updates``; the
     state lives in the checkpoint, so a restart resumes with it.
     """
-    totals = (location_mentions(tagged_stream(stream, terms))
+    totals = (location_mentions(tagged_stream(stream, terms, spread=cfg.tag_partitions))
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -240,7 +247,7 @@ def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg:
     watched = watchlist.select("place").distinct()
     n = watched.count()
     side = F.broadcast(watched) if n <= max_watched else watched
-    totals = (location_mentions(tagged_stream(stream, terms)).join(side, "place", "left_semi")
+    totals = (location_mentions(tagged_stream(stream, terms, spread=cfg.tag_partitions)).join(side, "place", "left_semi")
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -299,7 +306,8 @@ def watermarked_hourly_counts(stream: DataFrame, terms: TermList, cfg: PipelineC
     """LOCATION mentions per place in hourly windows of record time; records
     later than ``lateness`` behind the newest record time are dropped, and
     window state is released once the watermark passes the window."""
-    mentions = location_mentions(tagged_stream(stream, terms, keep=("record_ts",), watermark=lateness),
+    mentions = location_mentions(tagged_stream(stream, terms, keep=("record_ts",), watermark=lateness,
+                                               spread=cfg.tag_partitions),
                                  ("record_ts",))
     counts = (mentions.groupBy(F.window("record_ts", width).alias("w"), "place")
               .agg(F.count(F.lit(1)).alias("occurrences"))
