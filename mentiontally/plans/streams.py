@@ -37,7 +37,7 @@ def text_stream_source(spark: SparkSession, landing: str, root: str) -> DataFram
     cfg = P.PipelineConfig("text_stream_source", root)
     P.capture_stream(_stream(spark, landing), cfg)
     landed = spark.read.parquet(f"{root}/landed")
-    return landed.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi") \
+    return TB.committed_only(landed, spark, root) \
         .select(F.col("batch_id").cast("bigint"), "msg_id", "topic", "topic_partition", "topic_offset", "record_ts",
                 "feed", "value")
 
@@ -59,7 +59,7 @@ def publish_location_counts(spark: SparkSession, landing: str, tables_dir: str,
                            tag_partitions=tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg)
     published = spark.read.parquet(f"{root}/published")
-    return (published.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi")
+    return (TB.committed_only(published, spark, root)
             .select(F.col("batch_id").cast("bigint"), "key", "value"))
 
 
@@ -117,7 +117,7 @@ def stream_entity_spans(spark: SparkSession, landing: str, tables_dir: str, root
     terms = load_terms_from_table(spark, tables_dir)
     P.stream_entity_spans(_stream(spark, landing), terms, P.PipelineConfig("stream_entity_spans", root, tag_partitions=tag_partitions))
     spans = spark.read.parquet(f"{root}/spans")
-    return (spans.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi")
+    return (TB.committed_only(spans, spark, root)
             .select("msg_id", "label", "span_begin", "span_end", "mention"))
 
 

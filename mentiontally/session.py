@@ -78,6 +78,10 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "mentiontally" in shipped:
+        _SHIPPED.add(sc.applicationId)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     folder = tempfile.mkdtemp(prefix="mentiontally-pkg-")

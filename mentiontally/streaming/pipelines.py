@@ -133,17 +133,17 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
     message per place and batch. With ``keep_totals`` the counts also go to
     the committed deltas table behind the running totals."""
     spark = stream.sparkSession
-    done = TB.committed_ids(spark, cfg.root)
+    done = [TB.last_committed(spark, cfg.root)]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done[0]:
             return
         counts = location_counts(batch).persist()
         if keep_totals:
             TB.write_batch(counts, f"{cfg.root}/deltas", batch_id)
         _publish(counts, cfg, batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
-        done.add(batch_id)
+        done[0] = batch_id
         counts.unpersist()
         if keep_totals and cfg.merge_every and (batch_id + 1) % cfg.merge_every == 0:
             TB.merge_totals_snapshot(spark, cfg.root)
@@ -156,14 +156,14 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
 def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> StreamingQuery:
     """Per-batch LOCATION counts (deltas, not totals), partitioned by batch id."""
     spark = stream.sparkSession
-    done = TB.committed_ids(spark, cfg.root)
+    done = [TB.last_committed(spark, cfg.root)]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done[0]:
             return
         TB.write_batch(location_counts(batch), f"{cfg.root}/deltas", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
-        done.add(batch_id)
+        done[0] = batch_id
 
     writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
@@ -173,14 +173,14 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
 def capture_stream(stream: DataFrame, cfg: PipelineConfig) -> StreamingQuery:
     """Land every delivered row with the id of the batch that read it."""
     spark = stream.sparkSession
-    done = TB.committed_ids(spark, cfg.root)
+    done = [TB.last_committed(spark, cfg.root)]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done[0]:
             return
         TB.write_batch(batch, f"{cfg.root}/landed", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
-        done.add(batch_id)
+        done[0] = batch_id
 
     writer = (stream.writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
@@ -191,10 +191,10 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
     """Append each batch's spans to ``spans`` and its null or empty records
     to ``quarantine``; a message id delivered twice adds its spans once."""
     spark = stream.sparkSession
-    done = TB.committed_ids(spark, cfg.root)
+    done = [TB.last_committed(spark, cfg.root)]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done[0]:
             return
         batch = batch.persist()
         spans = (batch.where(F.col("reason").isNull())
@@ -206,7 +206,7 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
                                "tag_error"),
                        f"{cfg.root}/quarantine", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
-        done.add(batch_id)
+        done[0] = batch_id
         batch.unpersist()
 
     writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
@@ -275,18 +275,18 @@ def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
     ``max_places`` (the size of the term list) lets the totals be broadcast.
     """
     spark = requests.sparkSession
-    done = TB.committed_ids(spark, cfg.root)
+    done = [TB.last_committed(spark, cfg.root)]
     source = requests.dropDuplicates(["request_id"]) if dedup else requests
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done[0]:
             return
         totals = TB.read_totals(spark, totals_root)
         replies = drop_lookup_misses(lookup_totals(batch, totals, max_places=max_places)) \
             .select("request_id", "args", "individual_count")
         TB.write_batch(replies, f"{cfg.root}/replies", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
-        done.add(batch_id)
+        done[0] = batch_id
 
     writer = (source.writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
@@ -297,8 +297,7 @@ def read_replies(spark: SparkSession, root: str) -> DataFrame:
     replies = TB.read_partitioned(spark, f"{root}/replies")
     if replies is None:
         return spark.createDataFrame([], "request_id bigint, args string, individual_count bigint")
-    return (replies.join(F.broadcast(TB.committed_batches(spark, root)), "batch_id", "left_semi")
-            .select("request_id", "args", "individual_count"))
+    return TB.committed_only(replies, spark, root).select("request_id", "args", "individual_count")
 
 
 def watermarked_hourly_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig,

@@ -4,8 +4,9 @@ Layout under ``root``:
 
 - ``deltas/batch_id=N``: the per-batch location counts (place, occurrences).
 - ``commits/batch_id=N``: one row per committed batch, written after every
-  output of the batch. Readers join on it, so a batch whose writes were cut
-  short is never seen, and a replay overwrites it.
+  output of the batch. Batches run and commit in order, so every batch up to
+  the highest commit is complete: readers keep ``batch_id <= last``, a batch
+  whose writes were cut short is never seen, and a replay overwrites it.
 - ``snapshots/last_batch_id=L``: totals folded up to batch L, and
   ``snapshot_commits/last_batch_id=L`` marking that snapshot complete.
 - ``checkpoint``: the stream's offsets and state.
@@ -45,19 +46,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch_id")
     df.write.mode("overwrite").parquet(f"{path}/{key}={batch_id}")
 
 
-def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """(batch_id) of every committed batch (empty when none)."""
+def last_committed(spark: SparkSession, root: str) -> int:
+    """Highest committed batch id, or -1 when nothing is committed yet."""
     commits = read_partitioned(spark, f"{root}/commits",
                                T.StructType([T.StructField("committed", T.BooleanType()),
                                              T.StructField("batch_id", T.LongType())]))
     if commits is None:
-        return spark.createDataFrame([], "batch_id bigint")
-    return commits.select("batch_id").distinct()
+        return -1
+    last = commits.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
 
 
-def committed_ids(spark: SparkSession, root: str) -> set[int]:
-    """Ids of the committed batches; one small row per batch."""
-    return {r["batch_id"] for r in committed_batches(spark, root).collect()}
+def committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a batch-partitioned table whose batch is committed."""
+    return df.where(F.col("batch_id") <= F.lit(last_committed(spark, root)))
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
@@ -69,9 +71,8 @@ def committed_deltas(spark: SparkSession, root: str, after: int = -1) -> DataFra
     deltas = read_partitioned(spark, f"{root}/deltas", DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], "batch_id bigint, place string, occurrences bigint")
-    commits = committed_batches(spark, root).where(F.col("batch_id") > after)
-    return (deltas.where(F.col("batch_id") > after)
-            .join(F.broadcast(commits), "batch_id", "left_semi")
+    last = last_committed(spark, root)
+    return (deltas.where((F.col("batch_id") > after) & (F.col("batch_id") <= last))
             .select("batch_id", "place", "occurrences"))
 
 
@@ -114,9 +115,9 @@ def merge_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
     after a crash rewrites the same folder. Returns (place, total, last_batch_id).
     """
     last, snap = latest_snapshot(spark, root)
+    top = last_committed(spark, root)
     pending = committed_deltas(spark, root, after=last)
-    top = pending.agg(F.max("batch_id")).first()[0]
-    if top is None:
+    if top <= last:
         if snap is None:
             return spark.createDataFrame([], "place string, total bigint, last_batch_id bigint")
         return snap.withColumn("last_batch_id", F.lit(last).cast("bigint"))
