@@ -122,9 +122,9 @@ def _tag_token_sequences(sequences: DataFrame, terms: TermList) -> DataFrame:
 
 def evaluate_gazetteer_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the term-list tagger on the held-out files."""
-    if load_terms_from_table(spark, tables_dir).pieces != 1:
-        raise ValueError("scoring a split term list is not supported")
     terms = load_terms_from_table(spark, tables_dir)
+    if terms.pieces != 1:
+        raise ValueError("scoring a split term list is not supported")
     held = corpus_split(spark, tables_dir, "test")
     sequences = (held.groupBy("seq_id")
                  .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("t"))

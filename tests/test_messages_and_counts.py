@@ -1,5 +1,6 @@
 """Decoding, cleaning, counts, lookups and reports against plain-Python versions."""
 
+import datetime
 import json
 from collections import Counter, defaultdict
 
@@ -147,3 +148,47 @@ def test_approximate_reports_within_bounds(spark, odd_dir):
         hi = sum(1 for m in ms if m <= r["value"])
         target = r["q"] * len(ms)
         assert lo - 0.01 * len(ms) <= target <= hi + 0.01 * len(ms)
+
+
+def test_token_table_matches_category_scan(spark, odd_dir):
+    import unicodedata
+
+    def tokens(text):
+        out, start = [], None
+        for i, ch in enumerate(text + " "):
+            word = i < len(text) and unicodedata.category(ch)[0] in "LN"
+            if word and start is None:
+                start = i
+            elif not word and start is not None:
+                out.append((text[start:i], start, i))
+                start = None
+        return out
+
+    expected = {}
+    for r in read_rows(odd_dir, "messages", ["msg_id", "value"]):
+        if r["value"]:
+            text = r["value"].decode("utf-8", "replace")
+            for pos, (t, b, e) in enumerate(tokens(text)):
+                expected[(r["msg_id"], pos)] = (t, b, e)
+    got = {(r["msg_id"], r["pos"]): (r["token"], r["token_begin"], r["token_end"])
+           for r in B.token_table(spark, odd_dir).collect()}
+    assert got == expected and got
+
+
+def test_client_lookup_stats(spark, odd_dir):
+    totals = _totals(odd_dir)
+    per = defaultdict(lambda: [0, 0, set(), None, None])
+    for r in read_rows(odd_dir, "lookups"):
+        p = per[r["client"]]
+        p[0] += 1
+        p[1] += r["args"] in totals
+        p[2].add(r["args"])
+        ts = r["requested_ts"]
+        p[3] = ts if p[3] is None or ts < p[3] else p[3]
+        p[4] = ts if p[4] is None or ts > p[4] else p[4]
+    got = {r["client"]: r for r in B.client_lookup_stats(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for c, p in per.items():
+        g = got[c]
+        assert (g["requests"], g["hits"], g["distinct_args"]) == (p[0], p[1], len(p[2]))
+        assert g["first_ts"].replace(tzinfo=None) == p[3].astimezone(datetime.timezone.utc).replace(tzinfo=None)
