@@ -162,16 +162,20 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
 
 
 def _weights_for_broadcast(model: TaggerModel, max_features: int) -> dict:
+    """The cleaned weights as {feature: [weight per label]}, collected in one
+    bounded job: at most ``max_features`` x labels rows are fetched, and one
+    row more means the model is too large to broadcast."""
     clean = (model.weights.where(F.col("weight").isNotNull() & ~F.isnan("weight")
                                  & F.col("label").isin(*LABELS))
              .groupBy("feature", "label").agg(F.avg("weight").alias("weight")))
-    n = clean.select("feature").distinct().count()
-    if n == 0:
+    limit = max_features * len(LABELS)
+    rows = clean.limit(limit + 1).collect()
+    if not rows:
         raise ValueError("the saved model has no usable weight")
-    if n > max_features:
-        raise ValueError(f"model too large to broadcast: {n} features")
+    if len(rows) > limit:
+        raise ValueError(f"model too large to broadcast: more than {max_features} features")
     table: dict[str, list[float]] = {}
-    for r in clean.toLocalIterator():
+    for r in rows:
         table.setdefault(r["feature"], [0.0] * len(LABELS))[LABELS.index(r["label"])] = r["weight"]
     return table
 
