@@ -61,7 +61,8 @@ def build_automaton(pairs):
     return automaton
 
 
-def _automaton_for(broadcast, token: str):
+def cached_automaton(broadcast, token: str):
+    """The automaton of a broadcast term list, built once per Python worker."""
     automaton = _AUTOMATA.get(token)
     if automaton is None:
         automaton = _AUTOMATA[token] = build_automaton(broadcast.value)
@@ -115,7 +116,7 @@ def _tagger(broadcast, text_col: str, key_col: str | None, resolve: bool, fail_w
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        automaton = _automaton_for(broadcast, token)
+        automaton = cached_automaton(broadcast, token)
         span_type = pa.list_(pa.struct([
             pa.field("label", pa.string(), False), pa.field("span_begin", pa.int32(), False),
             pa.field("span_end", pa.int32(), False), pa.field("mention", pa.string(), False)]))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from mentiontally.operators import trained as TR
 from mentiontally.operators.gazetteer import TermList, load_terms_from_table
 from mentiontally.operators.mentions import message_texts
-from mentiontally.operators.tagging import _automaton_for, find_spans
+from mentiontally.operators.tagging import cached_automaton, find_spans
 from mentiontally.operators.tokens import TAGGER_PATTERN, token_table
 from mentiontally.session import new_run_dir, ship_package
 from mentiontally.sources.corpus import labelled_corpus_scan
@@ -93,7 +93,7 @@ def _tag_token_sequences(sequences: DataFrame, terms: TermList) -> DataFrame:
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        automaton = _automaton_for(broadcast, token)
+        automaton = cached_automaton(broadcast, token)
         for batch in batches:
             sids = batch.column(0).to_pylist()
             toks = batch.column(1).to_pylist()

@@ -1,4 +1,4 @@
-"""Independent reference implementations used by the tests."""
+"""Plain-Python versions of the jobs, written independently, used as test oracles."""
 
 from __future__ import annotations
 
