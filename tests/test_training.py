@@ -76,3 +76,40 @@ def test_label_runs_and_scores(spark):
     assert (got["LOCATION"]["gold"], got["LOCATION"]["correct"], got["LOCATION"]["f1"]) == (1, 1, 1.0)
     assert (got["PERSON"]["gold"], got["PERSON"]["predicted"], got["PERSON"]["correct"]) == (1, 1, 0)
     assert got["ORGANIZATION"]["precision"] is None and got["ORGANIZATION"]["recall"] == 0.0
+
+
+def test_gazetteer_tagger_scores_match_python(spark, tables_dir):
+    from collections import defaultdict
+
+    from helpers import brute_spans, duckdb_query, read_rows, usable_terms
+    from mentiontally.plans import corpus as K
+
+    terms = usable_terms([(r["term"], r["label"]) for r in read_rows(tables_dir, "gazetteer")])
+    rows = duckdb_query(tables_dir, "WITH t AS (" + K.LABELLED_TOKENS_SQL + ") "
+                        "SELECT seq_id, pos, token, label FROM t WHERE file_name LIKE 'test%'")
+    seqs = defaultdict(dict)
+    for sid, pos, tok, lab in rows:
+        seqs[sid][pos] = (tok, lab)
+    gold, pred = set(), []
+    for sid, toks in seqs.items():
+        words = [toks[i][0] for i in range(len(toks))]
+        labels = [toks[i][1] for i in range(len(toks))]
+        start = None
+        for i, lab in enumerate(labels + ["O"]):
+            if start is not None and lab != labels[start]:
+                gold.add((sid, labels[start], start, i - 1))
+                start = None
+            if start is None and i < len(labels) and lab != "O":
+                start = i
+        begins, ends, at = {}, {}, 0
+        for i, w in enumerate(words):
+            begins[at], ends[at + len(w)] = i, i
+            at += len(w) + 1
+        for lab, b, e in brute_spans(" ".join(words), terms):
+            pred.append((sid, lab, begins.get(b), ends.get(e)))
+    got = {r["label"]: r for r in TP.evaluate_gazetteer_tagger(spark, tables_dir).collect()}
+    for lab in ("PERSON", "LOCATION", "ORGANIZATION"):
+        g = sum(1 for x in gold if x[1] == lab)
+        p = sum(1 for x in pred if x[1] == lab)
+        c = sum(1 for x in pred if x[1] == lab and None not in x and x in gold)
+        assert (got[lab]["gold"], got[lab]["predicted"], got[lab]["correct"]) == (g, p, c)
