@@ -301,6 +301,120 @@ def decode(feature_rows: DataFrame, model: TaggerModel, max_features: int = MAX_
     return grouped.select("seq_id", "toks").mapInArrow(run, schema)
 
 
+def _shape(word: str) -> str:
+    """Word shape, the same rule as ``functions.text.word_shape``."""
+    import unicodedata
+
+    out = []
+    for ch in word:
+        cat = unicodedata.category(ch)
+        sym = "X" if cat in ("Lu", "Lt") else "x" if cat[0] == "L" else "d" if cat[0] == "N" else ch
+        if not out or out[-1] != sym:
+            out.append(sym)
+    return "".join(out)
+
+
+def token_feature_lists(tokens: list[str], spellings: dict, clusters: dict,
+                        width: int = X.CONTEXT_WIDTH) -> list[list[str]]:
+    """The features of ``sequence_features`` for one sequence, in plain Python.
+
+    Used where a whole text is at hand in one row (tagging messages), so the
+    features need no shuffle; tests hold it equal to the Spark version.
+    """
+    import unicodedata
+
+    norms = [spellings.get(t, t) for t in tokens]
+    shapes = [_shape(n) for n in norms]
+    counts: dict[str, int] = {}
+    for t in tokens:
+        counts[t] = counts.get(t, 0) + 1
+    n = len(tokens)
+    out = []
+    for i, (tok, norm) in enumerate(zip(tokens, norms)):
+        f = [f"W={norm}", f"SH={shapes[i]}"]
+        if i > 0:
+            f += [f"PW={norms[i - 1]}", f"PSH={shapes[i - 1]}"]
+        if i + 1 < n:
+            f += [f"NW={norms[i + 1]}", f"NSH={shapes[i + 1]}"]
+        f.append(f"C={clusters.get(tok, -1)}")
+        if tok and unicodedata.category(tok[0]) in ("Lu", "Lt") and counts[tok] > 1:
+            f.append("REC")
+        k = min(6, len(norm))
+        f += [f"P={norm[:j]}" for j in range(1, k + 1)]
+        f += [f"S={norm[-j:]}" for j in range(1, k + 1)]
+        f += [f"LB={w}" for w in sorted(set(norms[max(0, i - width):i]))]
+        f += [f"RB={w}" for w in sorted(set(norms[i + 1:i + 1 + width]))]
+        out.append(f)
+    return out
+
+
+def _small_map(df: DataFrame, key: str, value: str, max_rows: int) -> dict:
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup table too large to broadcast: more than {max_rows} rows")
+    return {r[key]: r[value] for r in rows}
+
+
+# Largest spelling map and word lexicon broadcast for row-local tagging.
+MAX_LOOKUP_ROWS = 10_000_000
+
+
+def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFrame, lexicon: DataFrame,
+                         key_col: str = "msg_id", text_col: str = "text",
+                         max_features: int = MAX_MODEL_FEATURES) -> DataFrame:
+    """Add ``spans`` (label, span_begin, span_end, mention) found by the model.
+
+    Everything happens inside each row: tokens, features, Viterbi decoding
+    and spans, with the weights, spelling map and lexicon broadcast (each
+    size-checked). No token leaves its text, so nothing is shuffled.
+    Replayed deliveries (equal ``key_col``) are decoded once per task.
+    """
+    from mentiontally.operators.tagging import SPANS_TYPE
+    from mentiontally.operators.tokens import TAGGER_PATTERN, word_tokens
+
+    spark = texts.sparkSession
+    ship_package(spark)
+    sc = spark.sparkContext
+    weights = sc.broadcast(_weights_for_broadcast(model, max_features))
+    spell = sc.broadcast(_small_map(X.spelling_map(spellings), "variant", "word", MAX_LOOKUP_ROWS))
+    clusters = sc.broadcast(_small_map(X.word_clusters(lexicon), "word", "cluster", MAX_LOOKUP_ROWS))
+    token = uuid.uuid4().hex
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        decoder = _decoder(weights, token)
+        sp, cl = spell.value, clusters.value
+        span_type = pa.list_(pa.struct([
+            pa.field("label", pa.string(), False), pa.field("span_begin", pa.int32(), False),
+            pa.field("span_end", pa.int32(), False), pa.field("mention", pa.string(), False)]))
+        memo: dict = {}
+        for batch in batches:
+            keys = batch.column(batch.schema.get_field_index(key_col)).to_pylist()
+            values = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            out = []
+            for key, text in zip(keys, values):
+                if key in memo:
+                    out.append(memo[key])
+                    continue
+                spans = []
+                if text:
+                    toks = word_tokens(text, TAGGER_PATTERN)
+                    labels = decoder.viterbi(token_feature_lists([t for t, _, _ in toks], sp, cl))
+                    for lab, first, last in label_runs(labels):
+                        b, e = toks[first][1], toks[last][2]
+                        spans.append({"label": lab, "span_begin": b, "span_end": e, "mention": text[b:e]})
+                if len(memo) >= 65_536:
+                    memo.clear()
+                memo[key] = spans
+                out.append(spans)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(out, type=span_type)],
+                                             names=list(batch.schema.names) + ["spans"])
+
+    schema = T.StructType(list(texts.schema.fields) + [T.StructField("spans", SPANS_TYPE, True)])
+    return texts.mapInArrow(run, schema)
+
+
 def spans_from_labels(labelled: DataFrame, label_col: str, extra: tuple[str, ...] = (),
                       with_mention: bool = False) -> DataFrame:
     """(seq_id, label, first, last, *extra firsts/lasts) for runs of one non-O label.

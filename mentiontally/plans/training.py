@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 from mentiontally.operators import trained as TR
 from mentiontally.operators.gazetteer import TermList, load_terms_from_table
 from mentiontally.operators.mentions import message_texts
-from mentiontally.operators.tagging import cached_automaton, find_spans
-from mentiontally.operators.tokens import TAGGER_PATTERN, token_table
+from mentiontally.operators.tagging import cached_automaton, find_spans, spread_for_tagging
 from mentiontally.session import new_run_dir, ship_package
 from mentiontally.sources.corpus import labelled_corpus_scan
 from mentiontally.sources.tables import read_table
@@ -134,17 +133,17 @@ def evaluate_gazetteer_tagger(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def tag_messages(spark: SparkSession, tables_dir: str, model: TR.TaggerModel) -> DataFrame:
-    """(msg_id, label, span_begin, span_end, mention) found by the model in every message."""
-    texts = message_texts(read_table(spark, tables_dir, "messages")).distinct()
-    tokens = (token_table(texts, pattern=TAGGER_PATTERN, gaps=True)
-              .withColumnRenamed("msg_id", "seq_id"))
-    predicted = TR.decode(_features(spark, tables_dir, tokens), model)
-    labelled = tokens.join(predicted, ["seq_id", "pos"]).persist()
-    runs = TR.spans_from_labels(labelled, "predicted", extra=("token_begin", "token_end"),
-                                with_mention=True)
-    return runs.select(F.col("seq_id").alias("msg_id"), "label",
-                       F.col("token_begin_first").alias("span_begin"),
-                       F.col("token_end_last").alias("span_end"), "mention")
+    """(msg_id, label, span_begin, span_end, mention) found by the model in every message.
+
+    Each delivered row is tagged where it lies; replayed deliveries are
+    collapsed afterwards on the compact (msg_id, spans) rows.
+    """
+    texts = spread_for_tagging(message_texts(read_table(spark, tables_dir, "messages")))
+    tagged = TR.tag_texts_with_model(texts, model, read_table(spark, tables_dir, "spellings"),
+                                     read_table(spark, tables_dir, "word_clusters"))
+    return (tagged.select("msg_id", "spans").distinct()
+            .select("msg_id", F.explode("spans").alias("s"))
+            .select("msg_id", "s.label", "s.span_begin", "s.span_end", "s.mention"))
 
 
 def tag_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:

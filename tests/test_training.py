@@ -113,3 +113,53 @@ def test_gazetteer_tagger_scores_match_python(spark, tables_dir):
         p = sum(1 for x in pred if x[1] == lab)
         c = sum(1 for x in pred if x[1] == lab and None not in x and x in gold)
         assert (got[lab]["gold"], got[lab]["predicted"], got[lab]["correct"]) == (g, p, c)
+
+
+def test_python_features_equal_spark_features(spark, tables_dir):
+    """Row-local features (used to tag messages) equal the Spark features (used to train)."""
+    held = TP.corpus_split(spark, tables_dir, "test")
+    spell, lex = read_table(spark, tables_dir, "spellings"), read_table(spark, tables_dir, "word_clusters")
+    spark_feats = {(r["seq_id"], r["pos"]): sorted(r["features"])
+                   for r in TR.sequence_features(held, spell, lex).collect()}
+    from mentiontally.operators import features as X
+
+    spell_map = {r["variant"]: r["word"] for r in X.spelling_map(spell).collect()}
+    clusters = {r["word"]: r["cluster"] for r in X.word_clusters(lex).collect()}
+    seqs = {}
+    for r in held.collect():
+        seqs.setdefault(r["seq_id"], {})[r["pos"]] = r["token"]
+    py_feats = {}
+    for sid, toks in seqs.items():
+        words = [toks[i] for i in range(len(toks))]
+        for pos, f in enumerate(TR.token_feature_lists(words, spell_map, clusters)):
+            py_feats[(sid, pos)] = sorted(f)
+    assert py_feats and py_feats == spark_feats
+
+
+def test_row_local_tagging_finds_held_out_spans(spark, tables_dir, model_and_predictions):
+    """Tagging the held-out sentences as texts gives the spans decoded from the table path."""
+    from mentiontally.operators.tokens import TAGGER_PATTERN, word_tokens
+
+    model, pred, _ = model_and_predictions
+    held = TP.corpus_split(spark, tables_dir, "test")
+    texts = (held.groupBy("seq_id").agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("t"))
+             .select(F.col("seq_id").alias("msg_id"),
+                     F.array_join(F.transform("t", lambda x: x["token"]), " ").alias("text")))
+    tagged = TR.tag_texts_with_model(texts, model, read_table(spark, tables_dir, "spellings"),
+                                     read_table(spark, tables_dir, "word_clusters")).collect()
+    labels = {}
+    for r in pred.collect():
+        labels.setdefault(r["seq_id"], {})[r["pos"]] = r["predicted"]
+    agree = total = 0
+    for r in tagged:
+        seq = labels[r["msg_id"]]
+        runs = TR.label_runs([seq[i] for i in range(len(seq))])
+        words = r["text"].split(" ")
+        if len(words) != len(seq) or any(word_tokens(w, TAGGER_PATTERN) != [(w, 0, len(w))] for w in words):
+            continue
+        starts = [sum(len(w) + 1 for w in words[:i]) for i in range(len(words))]
+        expected = [(lab, starts[a], starts[b] + len(words[b])) for lab, a, b in runs]
+        got = [(s["label"], s["span_begin"], s["span_end"]) for s in r["spans"]]
+        total += 1
+        agree += expected == got
+    assert total > 0 and agree == total
