@@ -122,3 +122,19 @@ def test_stream_spans_and_quarantine(spark, terms, scratch):
     assert spans.count() == 3 + 2 + 3 + 2 + 2 + 2
     quarantine = {r["msg_id"]: r["reason"] for r in spark.read.parquet(f"{cfg.root}/quarantine").collect()}
     assert quarantine == {4: "empty_value", 5: "null_value"}
+
+
+def test_kafka_records_map_to_messages(spark):
+    from mentiontally.streaming.source import kafka_records_as_messages
+
+    # Made-up records shaped like the Kafka source's rows.
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "headers array<struct<key:string,value:binary>>")
+    ts = datetime.datetime(2026, 3, 1, 12, 0)
+    rows = [(b"feed-a", b"London", "texts", 3, 17, ts, [("msg_id", (42).to_bytes(8, "big"))]),
+            (None, b"Paris", "texts", 1, 5, ts, [])]
+    got = kafka_records_as_messages(spark.createDataFrame(rows, schema))
+    assert [f.name for f in got.schema.fields] == [f.name for f in MESSAGES_SCHEMA.fields]
+    out = {r["topic_offset"]: r for r in got.collect()}
+    assert out[17]["msg_id"] == 42 and out[17]["feed"] == "feed-a" and out[17]["topic_partition"] == 3
+    assert out[5]["msg_id"] is not None and out[5]["feed"] is None and out[5]["value"] == b"Paris"
