@@ -56,14 +56,14 @@ def validate_gazetteer(gazetteer: DataFrame) -> DataFrame:
 def gazetteer_terms(gazetteer: DataFrame) -> DataFrame:
     """The usable (term, label) pairs, one row per term.
 
-    The list is small next to the text, and a term's rows are few, so the
-    grouping here is cheap; ``max`` picks the single label of the term.
+    Valid rows have a non-null label, so a term carries one label exactly
+    when its smallest and largest labels agree: one hash aggregate.
     """
     valid = (gazetteer.select("term", "label")
              .where(_row_reason(F.col("term"), F.col("label")).isNull()))
     return (valid.groupBy("term")
-            .agg(F.countDistinct("label").alias("n_labels"), F.max("label").alias("label"))
-            .where(F.col("n_labels") == 1)
+            .agg(F.min("label").alias("low"), F.max("label").alias("label"))
+            .where(F.col("low") == F.col("label"))
             .select("term", "label"))
 
 
@@ -106,7 +106,7 @@ def load_terms(spark: SparkSession, gazetteer: DataFrame,
     counts nothing. The size is measured on the cluster; the number of
     broadcast pieces follows from it.
     """
-    terms = gazetteer_terms(gazetteer).cache()
+    terms = gazetteer_terms(gazetteer)
     n_terms, n_chars = term_list_size(terms)
     if n_terms == 0:
         raise ValueError("the term list has no usable term")
