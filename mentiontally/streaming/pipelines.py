@@ -41,6 +41,9 @@ class PipelineConfig:
     tagging, for sources that hand over few splits per batch (a small landed
     file is one split); leave it unset when the source already splits
     batches (Kafka with ``minPartitions``, large files), so no text moves.
+    ``dedup_watermark`` (for example "3 days") bounds the replay-dedup state
+    by record time; a copy arriving later than that is counted again. Unset,
+    the state keeps every message id (exact, grows with the topic).
     """
 
     job_name: str
@@ -51,6 +54,7 @@ class PipelineConfig:
     legacy_format: bool = False
     merge_every: int = 0
     tag_partitions: int | None = None
+    dedup_watermark: str | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -148,7 +152,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
         if keep_totals and cfg.merge_every and (batch_id + 1) % cfg.merge_every == 0:
             TB.merge_totals_snapshot(spark, cfg.root)
 
-    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer, trigger, stop_after_batches, forever)
 
@@ -165,7 +169,7 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         TB.commit_batch(spark, cfg.root, batch_id)
         done[0] = batch_id
 
-    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -209,7 +213,7 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         done[0] = batch_id
         batch.unpersist()
 
-    writer = (tagged_stream(stream, terms, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -220,7 +224,7 @@ def stream_running_totals(stream: DataFrame, terms: TermList, cfg: PipelineConfi
     Update mode emits the changed totals of each batch to ``updates``; the
     state lives in the checkpoint, so a restart resumes with it.
     """
-    totals = (location_mentions(tagged_stream(stream, terms, spread=cfg.tag_partitions))
+    totals = (location_mentions(tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions))
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -247,7 +251,7 @@ def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg:
     watched = watchlist.select("place").distinct()
     n = watched.count()
     side = F.broadcast(watched) if n <= max_watched else watched
-    totals = (location_mentions(tagged_stream(stream, terms, spread=cfg.tag_partitions)).join(side, "place", "left_semi")
+    totals = (location_mentions(tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions)).join(side, "place", "left_semi")
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -138,3 +138,10 @@ def test_kafka_records_map_to_messages(spark):
     out = {r["topic_offset"]: r for r in got.collect()}
     assert out[17]["msg_id"] == 42 and out[17]["feed"] == "feed-a" and out[17]["topic_partition"] == 3
     assert out[5]["msg_id"] is not None and out[5]["feed"] is None and out[5]["value"] == b"Paris"
+
+
+def test_watermark_bounded_dedup_keeps_totals(spark, terms, scratch):
+    landing = land(spark, f"{scratch}/in")
+    cfg = P.PipelineConfig("bounded", f"{scratch}/out", dedup_watermark="3 days")
+    P.publish_location_counts(read_text_stream(spark, landing), terms, cfg, keep_totals=True)
+    assert {r["place"]: r["total"] for r in TB.read_totals(spark, cfg.root).collect()} == TOTALS
