@@ -112,22 +112,26 @@ def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = N
     return query
 
 
-def _publish(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
-    """Write one batch's keyed messages to the output topic or folder.
+def kafka_frame(counts: DataFrame, job_name: str, batch_id: int, legacy: bool = False) -> DataFrame:
+    """(key, value, headers) rows for Spark's Kafka sink, one per place.
 
-    Kafka delivery is at least once; the query id and batch id travel as
-    headers so consumers can drop a repeated batch.
+    Delivery is at least once; the job name and batch id travel as headers
+    so consumers can drop a repeated batch.
     """
-    messages = keyed_messages(counts, legacy=cfg.legacy_format)
+    headers = F.array(
+        F.struct(F.lit("job").alias("key"), F.lit(job_name).cast("binary").alias("value")),
+        F.struct(F.lit("batch_id").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value")))
+    return keyed_messages(counts, legacy=legacy).withColumn("headers", headers)
+
+
+def _publish(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
+    """Write one batch's keyed messages to the output topic or folder."""
     if cfg.output_topic and cfg.broker:
-        headers = F.array(
-            F.struct(F.lit("job").alias("key"), F.lit(cfg.job_name).cast("binary").alias("value")),
-            F.struct(F.lit("batch_id").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value")))
-        (messages.withColumn("headers", headers).write.format("kafka")
+        (kafka_frame(counts, cfg.job_name, batch_id, cfg.legacy_format).write.format("kafka")
          .option("kafka.bootstrap.servers", cfg.broker).option("topic", cfg.output_topic)
          .option("kafka.acks", "1").options(**cfg.kafka_options).save())
     else:
-        TB.write_batch(messages, f"{cfg.root}/published", batch_id)
+        TB.write_batch(keyed_messages(counts, legacy=cfg.legacy_format), f"{cfg.root}/published", batch_id)
 
 
 def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig,

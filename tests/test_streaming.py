@@ -145,3 +145,13 @@ def test_watermark_bounded_dedup_keeps_totals(spark, terms, scratch):
     cfg = P.PipelineConfig("bounded", f"{scratch}/out", dedup_watermark="3 days")
     P.publish_location_counts(read_text_stream(spark, landing), terms, cfg, keep_totals=True)
     assert {r["place"]: r["total"] for r in TB.read_totals(spark, cfg.root).collect()} == TOTALS
+
+
+def test_kafka_sink_frame(spark):
+    counts = spark.createDataFrame([("King's Cross", 2), ('Say "hi"', 1)], "place string, occurrences long")
+    rows = {r["key"]: r for r in P.kafka_frame(counts, "job-1", 7).collect()}
+    assert json.loads(rows['Say "hi"']["value"]) == {"place": 'Say "hi"', "count": 1}
+    assert {h["key"]: bytes(h["value"]) for h in rows["King's Cross"]["headers"]} == \
+        {"job": b"job-1", "batch_id": b"7"}
+    legacy = {r["key"]: r["value"] for r in P.kafka_frame(counts, "job-1", 7, legacy=True).collect()}
+    assert legacy["King's Cross"] == "{ 'place':'King's Cross', 'count':2'}"
