@@ -155,3 +155,25 @@ def test_kafka_sink_frame(spark):
         {"job": b"job-1", "batch_id": b"7"}
     legacy = {r["key"]: r["value"] for r in P.kafka_frame(counts, "job-1", 7, legacy=True).collect()}
     assert legacy["King's Cross"] == "{ 'place':'King's Cross', 'count':2'}"
+
+
+@pytest.mark.parametrize("cut", ["one_batch", "one_per_message"])
+def test_totals_do_not_depend_on_batching(spark, terms, scratch, cut):
+    rows = [row for batch in BATCHES for row in batch]
+    groups = [rows] if cut == "one_batch" else [[r] for r in rows]
+    t0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    for b, group in enumerate(groups):
+        data = [(mid, "texts", 0, b * 100 + i, t0, None, None if text is None else text.encode("utf-8"))
+                for i, (mid, text) in enumerate(group)]
+        spark.createDataFrame(data, MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/b{b:05d}")
+    landing = f"{scratch}/in/b*"
+    totals_cfg = P.PipelineConfig("t", f"{scratch}/totals")
+    P.publish_location_counts(read_text_stream(spark, landing), terms, totals_cfg, keep_totals=True)
+    state_cfg = P.PipelineConfig("s", f"{scratch}/state")
+    P.stream_running_totals(read_text_stream(spark, landing), terms, state_cfg)
+    summed = {}
+    for r in TB.committed_deltas(spark, totals_cfg.root).collect():
+        summed[r["place"]] = summed.get(r["place"], 0) + r["occurrences"]
+    assert summed == TOTALS
+    assert {r["place"]: r["total"] for r in TB.read_totals(spark, totals_cfg.root).collect()} == TOTALS
+    assert {r["place"]: r["total"] for r in P.latest_running_totals(spark, state_cfg.root).collect()} == TOTALS
