@@ -265,29 +265,36 @@ def label_runs(labels: list[str]) -> list[tuple[str, int, int]]:
     return runs
 
 
-def decode(feature_rows: DataFrame, model: TaggerModel, max_features: int = MAX_MODEL_FEATURES) -> DataFrame:
-    """(seq_id, pos, predicted) for rows (seq_id, pos, features).
+def decode(tokens: DataFrame, model: TaggerModel, spellings: DataFrame, lexicon: DataFrame,
+           max_features: int = MAX_MODEL_FEATURES) -> DataFrame:
+    """(seq_id, pos, predicted) for labelled-corpus tokens (seq_id, pos, token).
 
-    Tokens are gathered per sequence (a message or a sentence) and decoded
-    in ``mapInArrow`` with the broadcast weights.
+    Only the tokens are gathered per sequence; features and the Viterbi
+    path are computed inside ``mapInArrow`` with the broadcast weights,
+    spelling map and lexicon, the same way messages are tagged.
     """
-    spark = feature_rows.sparkSession
+    spark = tokens.sparkSession
     ship_package(spark)
-    broadcast = spark.sparkContext.broadcast(_weights_for_broadcast(model, max_features))
+    sc = spark.sparkContext
+    weights = sc.broadcast(_weights_for_broadcast(model, max_features))
+    spell = sc.broadcast(_small_map(X.spelling_map(spellings), "variant", "word", MAX_LOOKUP_ROWS))
+    clusters = sc.broadcast(_small_map(X.word_clusters(lexicon), "word", "cluster", MAX_LOOKUP_ROWS))
     token = uuid.uuid4().hex
-    grouped = (feature_rows.groupBy("seq_id")
-               .agg(F.array_sort(F.collect_list(F.struct("pos", "features"))).alias("toks")))
+    grouped = (tokens.groupBy("seq_id")
+               .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("toks")))
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        decoder = _decoder(broadcast, token)
+        decoder = _decoder(weights, token)
+        sp, cl = spell.value, clusters.value
         for batch in batches:
             seq_ids = batch.column(0).to_pylist()
             toks = batch.column(1).to_pylist()
             out_seq, out_pos, out_lab = [], [], []
             for sid, items in zip(seq_ids, toks):
-                labels = decoder.viterbi([it["features"] for it in items])
+                words = [it["token"] for it in items]
+                labels = decoder.viterbi(token_feature_lists(words, sp, cl))
                 for it, lab in zip(items, labels):
                     out_seq.append(sid)
                     out_pos.append(it["pos"])

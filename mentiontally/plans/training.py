@@ -41,15 +41,11 @@ def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = N
     return TR.TaggerModel.load(spark, model_dir)
 
 
-def _features(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> DataFrame:
-    return TR.sequence_features(tokens, read_table(spark, tables_dir, "spellings"),
-                                read_table(spark, tables_dir, "word_clusters"))
-
-
 def predict_held_out(spark: SparkSession, tables_dir: str, model: TR.TaggerModel) -> DataFrame:
     """(seq_id, pos, token, label, predicted) for every held-out token."""
     held = corpus_split(spark, tables_dir, "test").persist()
-    predicted = TR.decode(_features(spark, tables_dir, held), model)
+    predicted = TR.decode(held, model, read_table(spark, tables_dir, "spellings"),
+                          read_table(spark, tables_dir, "word_clusters"))
     return held.join(predicted, ["seq_id", "pos"]).select("seq_id", "pos", "token", "label", "predicted")
 
 
