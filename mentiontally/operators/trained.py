@@ -6,8 +6,11 @@ by L-BFGS. Decoding picks the most likely label sequence per text with the
 Viterbi algorithm. Unlike the term list, it can find names it never saw,
 from their shape, affixes, clusters and neighbours.
 
-Features are the same Spark expressions at training and at tagging time
-(``sequence_features``), so the two cannot drift apart. The saved model is a
+Training and tagging build features with one function, ``token_feature_lists``,
+run per sequence or per text inside ``mapInArrow``, so the two cannot drift
+apart; ``sequence_features`` computes the same features with Spark
+expressions for the feature tables, and tests hold the two equal. The saved
+model is a
 table (feature, label, weight); the bias is the feature ``BIAS`` and the
 previous label the features ``PL=<label>`` (``PL=START`` at a sequence
 start). Runs of one non-O label become a span.
@@ -94,11 +97,54 @@ def sequence_features(tokens: DataFrame, spellings: DataFrame, lexicon: DataFram
     return both.select("seq_id", F.col("pos").cast("int"), feats.alias("features"))
 
 
-def with_previous_label(labelled: DataFrame) -> DataFrame:
-    """Adds ``prev_label`` (START at pos 0) by joining each token to pos - 1."""
-    prev = labelled.select("seq_id", (F.col("pos") + 1).alias("pos"), F.col("label").alias("prev_label"))
-    return (labelled.join(prev, ["seq_id", "pos"], "left")
-            .withColumn("prev_label", F.coalesce("prev_label", F.lit(START))))
+def sequence_feature_rows(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
+                          with_labels: bool = False) -> DataFrame:
+    """(seq_id, pos, features) built by ``token_feature_lists`` per sequence.
+
+    Only (pos, token) pairs are gathered per sequence; the spelling map and
+    lexicon are broadcast after a size check. With ``with_labels`` the rows
+    also carry ``label`` and the previous gold label as the ``PL=`` feature
+    (``PL=START`` first), which is what training needs.
+    """
+    spark = tokens.sparkSession
+    ship_package(spark)
+    sc = spark.sparkContext
+    spell = sc.broadcast(_small_map(X.spelling_map(spellings), "variant", "word", MAX_LOOKUP_ROWS))
+    clusters = sc.broadcast(_small_map(X.word_clusters(lexicon), "word", "cluster", MAX_LOOKUP_ROWS))
+    parts = ["pos", "token"] + (["label"] if with_labels else [])
+    grouped = (tokens.groupBy("seq_id")
+               .agg(F.array_sort(F.collect_list(F.struct(*parts))).alias("toks")))
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        sp, cl = spell.value, clusters.value
+        for batch in batches:
+            out_seq, out_pos, out_feat, out_lab = [], [], [], []
+            for sid, items in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                feats = token_feature_lists([it["token"] for it in items], sp, cl)
+                prev = START
+                for it, f in zip(items, feats):
+                    out_seq.append(sid)
+                    out_pos.append(it["pos"])
+                    if with_labels:
+                        f = f + [f"PL={prev}"]
+                        prev = it["label"]
+                        out_lab.append(it["label"])
+                    out_feat.append(f)
+            cols = [pa.array(out_seq, pa.int64()), pa.array(out_pos, pa.int32()),
+                    pa.array(out_feat, pa.list_(pa.string()))]
+            names = ["seq_id", "pos", "features"]
+            if with_labels:
+                cols.append(pa.array(out_lab, pa.string()))
+                names.append("label")
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    fields = [T.StructField("seq_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+              T.StructField("features", T.ArrayType(T.StringType()))]
+    if with_labels:
+        fields.append(T.StructField("label", T.StringType()))
+    return grouped.select("seq_id", "toks").mapInArrow(run, T.StructType(fields))
 
 
 @dataclass
@@ -126,12 +172,9 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer
 
-    labelled = (tokens.where(F.col("label").isin(*LABELS))
-                .select("seq_id", "pos", "token", "label").persist())
-    feats = sequence_features(labelled, spellings, lexicon)
-    rows = (with_previous_label(labelled).join(feats, ["seq_id", "pos"])
-            .select(F.concat("features", F.array(F.concat(F.lit("PL="), F.col("prev_label"))))
-                    .alias("features"),
+    labelled = tokens.where(F.col("label").isin(*LABELS)).select("seq_id", "pos", "token", "label")
+    rows = (sequence_feature_rows(labelled, spellings, lexicon, with_labels=True)
+            .select("features",
                     F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("label"))
                     .cast("double").alias("y")))
     rows = rows.withColumn("y", F.col("y") - 1).persist()
@@ -144,7 +187,6 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
                                maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
                                standardization=False).fit(data)
     rows.unpersist()
-    labelled.unpersist()
     coef = model.coefficientMatrix.toArray()
     intercept = model.interceptVector.toArray()
     n_classes = coef.shape[0]

@@ -163,3 +163,12 @@ def test_row_local_tagging_finds_held_out_spans(spark, tables_dir, model_and_pre
         total += 1
         agree += expected == got
     assert total > 0 and agree == total
+
+
+def test_training_feature_rows_equal_spark_features(spark, tables_dir):
+    held = TP.corpus_split(spark, tables_dir, "test")
+    spell, lex = read_table(spark, tables_dir, "spellings"), read_table(spark, tables_dir, "word_clusters")
+    a = {(r["seq_id"], r["pos"]): sorted(r["features"]) for r in TR.sequence_features(held, spell, lex).collect()}
+    b = {(r["seq_id"], r["pos"]): sorted(r["features"])
+         for r in TR.sequence_feature_rows(held, spell, lex).collect()}
+    assert a and a == b
