@@ -32,57 +32,55 @@ def _stream(spark: SparkSession, landing: str, glob: str | None = None) -> DataF
     return read_text_stream(spark, landing, file_glob=glob)
 
 
+def _config(name: str, root: str, tag_partitions: int | None, **kwargs) -> P.PipelineConfig:
+    return P.PipelineConfig(name, root, tag_partitions=tag_partitions, **kwargs)
+
+
 def text_stream_source(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Every delivered row with the batch that read it (repeats kept)."""
-    cfg = P.PipelineConfig("text_stream_source", root)
-    P.capture_stream(_stream(spark, landing), cfg)
+    P.capture_stream(_stream(spark, landing), P.PipelineConfig("text_stream_source", root))
     landed = spark.read.parquet(f"{root}/landed")
-    return TB.committed_only(landed, spark, root) \
-        .select(F.col("batch_id").cast("bigint"), "msg_id", "topic", "topic_partition", "topic_offset", "record_ts",
-                "feed", "value")
+    return TB.committed_only(landed, spark, root).select(
+        F.col("batch_id").cast("bigint"), "msg_id", "topic", "topic_partition", "topic_offset",
+        "record_ts", "feed", "value")
 
 
 def stream_batch_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
-        tag_partitions: int | None = None) -> DataFrame:
+                        tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, place, occurrences): LOCATION counts of each micro-batch."""
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_batch_counts(_stream(spark, landing), terms, P.PipelineConfig("stream_batch_counts", root, tag_partitions=tag_partitions))
+    P.stream_batch_counts(_stream(spark, landing), terms,
+                          _config("stream_batch_counts", root, tag_partitions))
     return TB.committed_deltas(spark, root)
 
 
 def publish_location_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                            legacy: bool = False,
-        tag_partitions: int | None = None) -> DataFrame:
+                            legacy: bool = False, tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, key, value): the keyed messages published per batch."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("publish_location_counts", root, legacy_format=legacy,
-                           tag_partitions=tag_partitions)
+    cfg = _config("publish_location_counts", root, tag_partitions, legacy_format=legacy)
     P.publish_location_counts(_stream(spark, landing), terms, cfg)
     published = spark.read.parquet(f"{root}/published")
-    return (TB.committed_only(published, spark, root)
-            .select(F.col("batch_id").cast("bigint"), "key", "value"))
+    return TB.committed_only(published, spark, root).select(
+        F.col("batch_id").cast("bigint"), "key", "value")
 
 
 def queryable_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                     merge_every: int = 2,
-        tag_partitions: int | None = None) -> DataFrame:
+                     merge_every: int = 2, tag_partitions: int | None = None) -> DataFrame:
     """(place, total) after the whole topic is consumed: published per-batch
     counts, committed deltas and snapshots folded every ``merge_every`` batches."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("queryable_totals", root, merge_every=merge_every,
-                           tag_partitions=tag_partitions)
+    cfg = _config("queryable_totals", root, tag_partitions, merge_every=merge_every)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
     return TB.read_totals(spark, root)
 
 
 def resume_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                          stop_after_batches: int = 2,
-        tag_partitions: int | None = None) -> DataFrame:
+                          stop_after_batches: int = 2, tag_partitions: int | None = None) -> DataFrame:
     """Run the totals stream, stop it after a few batches, restart it from the
     same checkpoint and consume the rest; returns the final totals."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("resume_running_totals", root, merge_every=2,
-                           tag_partitions=tag_partitions)
+    cfg = _config("resume_running_totals", root, tag_partitions, merge_every=2)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True,
                               stop_after_batches=stop_after_batches)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
@@ -95,38 +93,42 @@ def totals_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_totals_snapshot(spark: SparkSession, landing: str, tables_dir: str, root: str,
-        tag_partitions: int | None = None) -> DataFrame:
+                          tag_partitions: int | None = None) -> DataFrame:
     """Build the committed deltas with the publishing stream, then fold them
     into the stored snapshot; a second merge changes nothing."""
     terms = load_terms_from_table(spark, tables_dir)
-    cfg = P.PipelineConfig("merge_totals_snapshot", root, tag_partitions=tag_partitions)
+    cfg = _config("merge_totals_snapshot", root, tag_partitions)
     P.publish_location_counts(_stream(spark, landing), terms, cfg, keep_totals=True)
     TB.merge_totals_snapshot(spark, root)
     return TB.merge_totals_snapshot(spark, root)
 
 
 def stream_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
-        tag_partitions: int | None = None) -> DataFrame:
+                          tag_partitions: int | None = None) -> DataFrame:
+    """(place, total) kept in stream state, as last emitted per place."""
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_running_totals(_stream(spark, landing), terms, P.PipelineConfig("stream_running_totals", root, tag_partitions=tag_partitions))
+    P.stream_running_totals(_stream(spark, landing), terms,
+                            _config("stream_running_totals", root, tag_partitions))
     return P.latest_running_totals(spark, root)
 
 
 def stream_entity_spans(spark: SparkSession, landing: str, tables_dir: str, root: str,
-        tag_partitions: int | None = None) -> DataFrame:
+                        tag_partitions: int | None = None) -> DataFrame:
+    """The spans table appended batch by batch, each message once."""
     terms = load_terms_from_table(spark, tables_dir)
-    P.stream_entity_spans(_stream(spark, landing), terms, P.PipelineConfig("stream_entity_spans", root, tag_partitions=tag_partitions))
+    P.stream_entity_spans(_stream(spark, landing), terms,
+                          _config("stream_entity_spans", root, tag_partitions))
     spans = spark.read.parquet(f"{root}/spans")
-    return (TB.committed_only(spans, spark, root)
-            .select("msg_id", "label", "span_begin", "span_end", "mention"))
+    return TB.committed_only(spans, spark, root).select(
+        "msg_id", "label", "span_begin", "span_end", "mention")
 
 
 def watch_places(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                 every: str = "5 seconds",
-        tag_partitions: int | None = None) -> DataFrame:
+                 every: str = "5 seconds", tag_partitions: int | None = None) -> DataFrame:
+    """Running totals of the watched places, re-emitted on a fixed trigger."""
     terms = load_terms_from_table(spark, tables_dir)
     P.watch_places(_stream(spark, landing), terms, read_table(spark, tables_dir, "watchlist"),
-                   P.PipelineConfig("watch_places", root, tag_partitions=tag_partitions), every=every)
+                   _config("watch_places", root, tag_partitions), every=every)
     return P.latest_watched(spark, root)
 
 
@@ -138,23 +140,25 @@ def answer_lookups(spark: SparkSession, lookup_landing: str, totals_root: str, r
 
 
 def watermarked_hourly_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                              lateness: str = "1 hour",
-        tag_partitions: int | None = None) -> DataFrame:
+                              lateness: str = "1 hour", tag_partitions: int | None = None) -> DataFrame:
+    """Hourly LOCATION counts of record time, records later than ``lateness`` dropped."""
     terms = load_terms_from_table(spark, tables_dir)
     P.watermarked_hourly_counts(_stream(spark, landing), terms,
-                                P.PipelineConfig("watermarked_hourly_counts", root, tag_partitions=tag_partitions), lateness=lateness)
+                                _config("watermarked_hourly_counts", root, tag_partitions),
+                                lateness=lateness)
     return P.latest_window_counts(spark, root)
 
 
 def count_consistency_audit(spark: SparkSession, landing: str, tables_dir: str, root: str,
-        tag_partitions: int | None = None) -> DataFrame:
+                            tag_partitions: int | None = None) -> DataFrame:
     """Published deltas, stored totals and a batch recount, side by side per place."""
     totals = queryable_totals(spark, landing, tables_dir, root, tag_partitions=tag_partitions)
     deltas = TB.committed_deltas(spark, root).groupBy("place").agg(
         F.sum("occurrences").cast("bigint").alias("delta_sum"))
     terms = load_terms_from_table(spark, tables_dir)
-    recount = count_locations(tagged_messages(read_table(spark, tables_dir, "messages"), terms, keep=())) \
-        .withColumnRenamed("occurrences", "recount")
+    messages = read_table(spark, tables_dir, "messages")
+    recount = (count_locations(tagged_messages(messages, terms, keep=()))
+               .withColumnRenamed("occurrences", "recount"))
     joined = (deltas.join(totals, "place", "full_outer").join(recount, "place", "full_outer")
               .select("place", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                  for c in ("delta_sum", "total", "recount")]))

@@ -82,6 +82,10 @@ def tagged_stream(stream: DataFrame, terms: TermList, keep: tuple[str, ...] = ()
     return tagged.dropDuplicates(["msg_id"])
 
 
+def _tagged(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> DataFrame:
+    return tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions)
+
+
 def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = None,
          forever: bool = False) -> StreamingQuery:
     """Start a query and wait: until the input is consumed, until
@@ -156,7 +160,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
         if keep_totals and cfg.merge_every and (batch_id + 1) % cfg.merge_every == 0:
             TB.merge_totals_snapshot(spark, cfg.root)
 
-    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer, trigger, stop_after_batches, forever)
 
@@ -173,7 +177,7 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         TB.commit_batch(spark, cfg.root, batch_id)
         done[0] = batch_id
 
-    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -217,7 +221,7 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
         done[0] = batch_id
         batch.unpersist()
 
-    writer = (tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions).writeStream.queryName(cfg.job_name)
+    writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
     return _run(writer)
 
@@ -228,7 +232,7 @@ def stream_running_totals(stream: DataFrame, terms: TermList, cfg: PipelineConfi
     Update mode emits the changed totals of each batch to ``updates``; the
     state lives in the checkpoint, so a restart resumes with it.
     """
-    totals = (location_mentions(tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions))
+    totals = (location_mentions(_tagged(stream, terms, cfg))
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -255,7 +259,8 @@ def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg:
     watched = watchlist.select("place").distinct()
     n = watched.count()
     side = F.broadcast(watched) if n <= max_watched else watched
-    totals = (location_mentions(tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions)).join(side, "place", "left_semi")
+    totals = (location_mentions(_tagged(stream, terms, cfg))
+              .join(side, "place", "left_semi")
               .groupBy("place").agg(F.count(F.lit(1)).alias("total")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
