@@ -65,11 +65,12 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application.
+    """Make this package importable by local Python workers, once per application.
 
-    Executors unpickle the taggers by reference to this package. When the job
-    was not submitted with ``--py-files``, the package is zipped on the
-    driver and added with ``addPyFile``, which copies it to every executor.
+    Executors unpickle the taggers by reference to this package. On a
+    cluster it comes with ``--py-files`` (or is installed on the executors),
+    and nothing is done here. In local mode, when no ``--py-files`` carries
+    it, the package is zipped on this machine and added with ``addPyFile``.
     """
     import os
     import tempfile
@@ -79,7 +80,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
-    if "mentiontally" in shipped:
+    if "mentiontally" in shipped or not sc.master.startswith("local"):
         _SHIPPED.add(sc.applicationId)
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
