@@ -61,3 +61,23 @@ def test_token_features_use_american_spelling(spark):
     assert got == {0: "color", 1: "Colour", 2: "dual"}
     assert X.token_features(X.normalize_tokens(tokens, spell)).where(F.col("pos") == 0) \
         .first()["prefixes"][:3] == ["c", "co", "col"]
+
+
+def test_shape_and_affixes_agree_between_spark_and_python(spark):
+    import random
+
+    from mentiontally.operators.trained import _shape
+
+    rng = random.Random(7)
+    # Made-up alphabet: upper, lower and title case letters, non-ASCII digits,
+    # combining marks, emoji and punctuation.
+    alphabet = list("AbcXYZxyzÉéǅǆ٣3½²-'.,") + ["́", "\U0001F600", "ß", "İ"]
+    words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9))) for _ in range(400)]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    rows = df.select("w", word_shape("w").alias("shape"), prefixes("w").alias("p"),
+                     suffixes("w").alias("s")).collect()
+    for r in rows:
+        assert r["shape"] == _shape(r["w"]), r["w"]
+        n = min(6, len(r["w"]))
+        assert r["p"] == [r["w"][:k] for k in range(1, n + 1)]
+        assert r["s"] == [r["w"][-k:] for k in range(1, n + 1)]
