@@ -117,8 +117,10 @@ def heavy_places(counts: DataFrame, share: float = 0.01) -> DataFrame:
 
     The per-place counts are exact and bounded by the term list, so the
     threshold is applied to exact counts (error 0). The grand total is one
-    scalar, computed first and applied as a literal filter.
+    scalar, computed first and applied as a literal filter; the counts (one
+    row per place) are kept so the text is tagged once.
     """
+    counts = counts.persist()
     n_total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return (counts.where(F.col("occurrences") >= F.lit(share * n_total))
             .select("place", F.col("occurrences").alias("est_occurrences")))
