@@ -341,3 +341,19 @@ def latest_window_counts(spark: SparkSession, root: str) -> DataFrame:
             [], "window_start timestamp, window_end timestamp, place string, occurrences bigint")
     return (updates.groupBy("window_start", "window_end", "place")
             .agg(F.max_by("occurrences", "batch_id").cast("bigint").alias("occurrences")))
+
+
+def state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(place, total) read straight from the running-totals state in ``checkpoint``.
+
+    The state of the stream's aggregation is the all-time total per place;
+    Spark's state reader exposes it as a table at the last committed batch,
+    with no output table needed.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = (meta.where(F.col("operatorName") == "stateStoreSave")
+          .agg(F.min("operatorId")).first()[0])
+    if op is None:
+        raise ValueError(f"no aggregation state under {checkpoint}")
+    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    return state.select(F.col("key.place").alias("place"), F.col("value.count").cast("bigint").alias("total"))

@@ -94,6 +94,7 @@ def test_running_totals_in_state(spark, terms, scratch):
     P.stream_running_totals(read_text_stream(spark, landing), terms, cfg)
     got = {r["place"]: r["total"] for r in P.latest_running_totals(spark, cfg.root).collect()}
     assert got == TOTALS
+    assert {r["place"]: r["total"] for r in P.state_totals(spark, cfg.checkpoint).collect()} == TOTALS
 
 
 def test_lookup_stream_replies_once(spark, terms, scratch):
