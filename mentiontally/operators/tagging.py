@@ -52,6 +52,7 @@ def is_word_char(ch: str) -> bool:
 
 
 def build_automaton(pairs):
+    """An Aho-Corasick automaton over (term, label) pairs; values are (length, label)."""
     import ahocorasick
 
     automaton = ahocorasick.Automaton()

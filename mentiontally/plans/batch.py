@@ -109,14 +109,17 @@ def filter_entity_class(spark: SparkSession, tables_dir: str, label: str = "ORGA
 
 
 def extract_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, its LOCATION strings in text order, repeats kept (empty list when none)."""
     return M.extract_class(_tagged(spark, tables_dir, keep=()), "LOCATION", "locations")
 
 
 def extract_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, its PERSON strings in text order, repeats kept (empty list when none)."""
     return M.extract_class(_tagged(spark, tables_dir, keep=()), "PERSON", "persons")
 
 
 def extract_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, its ORGANIZATION strings in text order, repeats kept (empty list when none)."""
     return M.extract_class(_tagged(spark, tables_dir, keep=()), "ORGANIZATION", "organizations")
 
 
@@ -151,31 +154,38 @@ def location_counts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per class and exact text, over spans of every class."""
     return C.entity_counts(_tagged(spark, tables_dir, keep=()))
 
 
 def entity_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per producer feed, class and exact text; a null feed is its own group."""
     return C.entity_counts(_tagged(spark, tables_dir, keep=("feed",)), by=("feed",))
 
 
 def keyed_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location counts as keyed messages with a JSON body {place, count}."""
     return keyed_messages(location_counts_frame(spark, tables_dir))
 
 
 def legacy_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location counts in the original producer's message text, byte for byte."""
     return keyed_messages(location_counts_frame(spark, tables_dir), legacy=True)
 
 
 def top_places(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most mentioned places, ranked, ties by place in code point order."""
     return C.top_places(location_counts_frame(spark, tables_dir), k)
 
 
 def unmentioned_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LOCATION terms of the term list that no message mentions."""
     terms = usable_terms(read_table(spark, tables_dir, "gazetteer"))
     return C.unmentioned_terms(terms, location_counts_frame(spark, tables_dir))
 
 
 def daily_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LOCATION mentions per place and UTC day of the record time."""
     return C.daily_location_counts(_tagged(spark, tables_dir, keep=("record_ts",)))
 
 
@@ -187,26 +197,32 @@ def sum_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LOCATION mentions per place in one-hour windows of record time, late records included."""
     return C.hourly_location_counts(_tagged(spark, tables_dir, keep=("record_ts",)))
 
 
 def place_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place: messages, mentions, distinct feeds, first and last record time."""
     return C.place_activity(_tagged(spark, tables_dir))
 
 
 def cooccurring_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per unordered pair of distinct places mentioned together."""
     return C.cooccurring_places(_tagged(spark, tables_dir, keep=()))
 
 
 def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct places per feed (HyperLogLog++)."""
     return C.approx_distinct_places(_tagged(spark, tables_dir, keep=("feed",)))
 
 
 def approx_heavy_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places holding at least one percent of all LOCATION mentions."""
     return C.heavy_places(location_counts_frame(spark, tables_dir))
 
 
 def approx_mention_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles 0.5, 0.9 and 0.99 of LOCATION mentions per message."""
     return C.mention_quantiles(_tagged(spark, tables_dir, keep=()))
 
 
@@ -225,10 +241,12 @@ def lookup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that found no total, grouped by the exact key asked."""
     return L.lookup_misses(_replies(spark, tables_dir))
 
 
 def client_lookup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, hits, distinct keys asked, first and last request time."""
     return L.client_lookup_stats(_replies(spark, tables_dir))
 
 
@@ -247,10 +265,12 @@ def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records stamped more than an hour before the latest earlier record of their partition."""
     return I.late_messages(_messages(spark, tables_dir))
 
 
 def feed_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: delivered rows, messages, replays, rejects, invalid bodies and spans found."""
     return I.feed_ingest_stats(_messages(spark, tables_dir), _tagged(spark, tables_dir, keep=()))
 
 

@@ -167,6 +167,7 @@ def count_consistency_audit(spark: SparkSession, landing: str, tables_dir: str,
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: run the publishing or the totals stream against Kafka."""
     parser = argparse.ArgumentParser(description="Run a location-count stream.")
     parser.add_argument("pipeline", choices=["publish", "totals"])
     parser.add_argument("job_name")

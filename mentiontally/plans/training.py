@@ -23,6 +23,7 @@ from mentiontally.sources.tables import read_table
 
 
 def corpus_split(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
+    """Labelled tokens of the files whose name starts with ``prefix``."""
     tokens = labelled_corpus_scan(read_table(spark, tables_dir, "corpus_lines"))
     return tokens.where(F.col("file_name").startswith(prefix))
 

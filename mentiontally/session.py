@@ -58,6 +58,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default number of tasks."""
     return spark.sparkContext.defaultParallelism
 
 

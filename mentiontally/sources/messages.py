@@ -47,6 +47,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def reject_reason(value: Column | str = "value") -> Column:
+    """'null_value' or 'empty_value' for bodies with nothing to tag, else null."""
     value = F.col(value) if isinstance(value, str) else value
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.octet_length(value) == 0, F.lit("empty_value")))

@@ -272,6 +272,7 @@ def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg:
 
 
 def latest_watched(spark: SparkSession, root: str) -> DataFrame:
+    """The watched totals of the last emitted batch."""
     watched = spark.read.parquet(f"{root}/watched")
     last = watched.agg(F.max("batch_id")).first()[0]
     return watched.where(F.col("batch_id") == last).select("place", F.col("total").cast("bigint"))
@@ -307,6 +308,7 @@ def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
 
 
 def read_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The replies of committed lookup batches."""
     replies = TB.read_partitioned(spark, f"{root}/replies")
     if replies is None:
         return spark.createDataFrame([], "request_id bigint, args string, individual_count bigint")
@@ -335,6 +337,7 @@ def watermarked_hourly_counts(stream: DataFrame, terms: TermList, cfg: PipelineC
 
 
 def latest_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The last emitted count of every (window, place)."""
     updates = TB.read_partitioned(spark, f"{root}/window_updates")
     if updates is None:
         return spark.createDataFrame(

@@ -63,6 +63,7 @@ def committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Mark batch ``batch_id`` complete; written after every output of the batch."""
     write_batch(spark.createDataFrame([(True,)], "committed boolean"), f"{root}/commits", batch_id)
 
 
