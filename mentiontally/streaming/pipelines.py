@@ -138,6 +138,15 @@ def _publish(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
         TB.write_batch(keyed_messages(counts, legacy=cfg.legacy_format), f"{cfg.root}/published", batch_id)
 
 
+def _output_files(terms: TermList) -> int:
+    """Files per batch for per-place outputs: their rows are bounded by the term list.
+
+    Used with ``repartition`` (a small shuffle of the aggregated rows), not
+    ``coalesce``, so the final aggregation keeps its parallelism.
+    """
+    return max(1, terms.n_terms // 1_000_000)
+
+
 def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig,
                             keep_totals: bool = False, trigger: dict | None = None,
                             stop_after_batches: int | None = None, forever: bool = False) -> StreamingQuery:
@@ -146,11 +155,12 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
     the committed deltas table behind the running totals."""
     spark = stream.sparkSession
     done = [TB.last_committed(spark, cfg.root)]
+    files = _output_files(terms)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= done[0]:
             return
-        counts = location_counts(batch).persist()
+        counts = location_counts(batch).repartition(files).persist()
         if keep_totals:
             TB.write_batch(counts, f"{cfg.root}/deltas", batch_id)
         _publish(counts, cfg, batch_id)
@@ -173,7 +183,7 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= done[0]:
             return
-        TB.write_batch(location_counts(batch), f"{cfg.root}/deltas", batch_id)
+        TB.write_batch(location_counts(batch).repartition(_output_files(terms)), f"{cfg.root}/deltas", batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
         done[0] = batch_id
 

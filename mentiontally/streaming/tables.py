@@ -64,7 +64,7 @@ def committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
     """Mark batch ``batch_id`` complete; written after every output of the batch."""
-    write_batch(spark.createDataFrame([(True,)], "committed boolean"), f"{root}/commits", batch_id)
+    write_batch(spark.createDataFrame([(True,)], "committed boolean").coalesce(1), f"{root}/commits", batch_id)
 
 
 def committed_deltas(spark: SparkSession, root: str, after: int = -1) -> DataFrame:
@@ -127,7 +127,7 @@ def merge_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("place").agg(F.sum("total").cast("bigint").alias("total"))
     target = f"{root}/snapshots/last_batch_id={top}"
     merged.write.mode("overwrite").parquet(target)
-    write_batch(spark.createDataFrame([(True,)], "committed boolean"), f"{root}/snapshot_commits",
-                top, key="last_batch_id")
+    write_batch(spark.createDataFrame([(True,)], "committed boolean").coalesce(1),
+                f"{root}/snapshot_commits", top, key="last_batch_id")
     return (spark.read.schema("place string, total bigint").parquet(target)
             .withColumn("last_batch_id", F.lit(top).cast("bigint")))
