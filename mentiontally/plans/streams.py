@@ -7,7 +7,7 @@ term list read from ``tables_dir``, keeps its tables and checkpoint under
 Command line, with the pipeline arguments of the original service (job
 name, input topic, consumer group, output topic, broker) plus a root folder::
 
-    spark-submit --py-files mentiontally.zip -m mentiontally.plans.streams \\
+    spark-submit --py-files mentiontally.zip mentiontally/plans/streams.py \\
         publish|totals JOB INPUT_TOPIC CONSUMER_GROUP OUTPUT_TOPIC BROKER \\
         --tables TABLES_DIR --root ROOT
 """
