@@ -192,3 +192,26 @@ def test_client_lookup_stats(spark, odd_dir):
         g = got[c]
         assert (g["requests"], g["hits"], g["distinct_args"]) == (p[0], p[1], len(p[2]))
         assert g["first_ts"].replace(tzinfo=None) == p[3].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+
+
+def test_daily_and_hourly_counts(spark, odd_dir):
+    spans = brute_message_spans(odd_dir)
+    ts = {r["msg_id"]: r["record_ts"].astimezone(datetime.timezone.utc) for r in read_rows(odd_dir, "messages")}
+    daily, hourly = Counter(), Counter()
+    for k, v in spans.items():
+        t = ts[k]
+        hour = t.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        for lab, _, _, m in v:
+            if lab == "LOCATION":
+                daily[(t.date(), m)] += 1
+                hourly[(hour, m)] += 1
+    got_daily = {(r["record_date"], r["place"]): r["occurrences"]
+                 for r in B.daily_location_counts(spark, odd_dir).collect()}
+    assert got_daily == dict(daily)
+    got_hourly = {}
+    for r in B.hourly_location_counts(spark, odd_dir).collect():
+        assert r["window_end"] - r["window_start"] == datetime.timedelta(hours=1)
+        got_hourly[(r["window_start"], r["place"])] = r["occurrences"]
+    assert got_hourly == dict(hourly)
+    totals = {r["place"]: r["total"] for r in B.sum_count_deltas(spark, odd_dir).collect()}
+    assert totals == dict(_totals(odd_dir))
