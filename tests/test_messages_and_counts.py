@@ -215,3 +215,33 @@ def test_daily_and_hourly_counts(spark, odd_dir):
     assert got_hourly == dict(hourly)
     totals = {r["place"]: r["total"] for r in B.sum_count_deltas(spark, odd_dir).collect()}
     assert totals == dict(_totals(odd_dir))
+
+
+def test_place_activity_and_entity_counts(spark, odd_dir):
+    spans = brute_message_spans(odd_dir)
+    meta = {r["msg_id"]: (r["feed"], r["record_ts"]) for r in read_rows(odd_dir, "messages")}
+    act = defaultdict(lambda: [set(), 0, set(), []])
+    by_class, by_feed = Counter(), Counter()
+    for k, v in spans.items():
+        feed, t = meta[k]
+        for lab, _, _, m in v:
+            by_class[(lab, m)] += 1
+            by_feed[(feed, lab, m)] += 1
+            if lab == "LOCATION":
+                a = act[m]
+                a[0].add(k)
+                a[1] += 1
+                if feed is not None:
+                    a[2].add(feed)
+                a[3].append(t)
+    got = {r["place"]: r for r in B.place_activity(spark, odd_dir).collect()}
+    assert set(got) == set(act)
+    for p, a in act.items():
+        g = got[p]
+        assert (g["messages"], g["occurrences"], g["feeds"]) == (len(a[0]), a[1], len(a[2]))
+        first = min(a[3]).astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        assert g["first_ts"] == first
+    assert {(r["label"], r["mention"]): r["occurrences"]
+            for r in B.entity_counts(spark, odd_dir).collect()} == dict(by_class)
+    assert {(r["feed"], r["label"], r["mention"]): r["occurrences"]
+            for r in B.entity_counts_by_feed(spark, odd_dir).collect()} == dict(by_feed)
