@@ -245,3 +245,17 @@ def test_place_activity_and_entity_counts(spark, odd_dir):
             for r in B.entity_counts(spark, odd_dir).collect()} == dict(by_class)
     assert {(r["feed"], r["label"], r["mention"]): r["occurrences"]
             for r in B.entity_counts_by_feed(spark, odd_dir).collect()} == dict(by_feed)
+
+
+def test_unmentioned_terms_and_location_mentions(spark, odd_dir):
+    from helpers import usable_terms
+
+    terms = usable_terms([(r["term"], r["label"]) for r in read_rows(odd_dir, "gazetteer")])
+    totals = _totals(odd_dir)
+    expected = {t for t, lab in terms.items() if lab == "LOCATION" and t not in totals}
+    assert {r["term"] for r in B.unmentioned_terms(spark, odd_dir).collect()} == expected
+    spans = brute_message_spans(odd_dir)
+    mentions = {(k, b): m for k, v in spans.items() for lab, b, _, m in v if lab == "LOCATION"}
+    rows = B.location_mentions(spark, odd_dir).collect()
+    assert {(r["msg_id"], r["span_begin"]): r["place"] for r in rows} == mentions
+    assert len(rows) == len(mentions) and all(r["count"] == 1 for r in rows)
