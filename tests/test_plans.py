@@ -45,3 +45,15 @@ def test_lookups_join_totals_by_broadcast(spark, tables_dir):
 def test_counts_aggregate_partially_before_the_shuffle(spark, tables_dir):
     plan = _plan(B.location_counts_frame(spark, tables_dir))
     assert "partial_count" in plan
+
+
+def test_running_value_windows_are_bucketed(spark, tables_dir):
+    for df in (B.late_messages(spark, tables_dir), B.lookup_totals_as_of(spark, tables_dir)):
+        windows = [b for n, b in _nodes(_plan(df)).items() if n.endswith(" Window")]
+        assert windows
+        for block in windows:
+            spec = re.search(r"Arguments: \[.*\], \[(.*?)\], \[(.*?)\]\s*$", block, re.M)
+            assert spec, block
+            keys, order = spec.group(1), spec.group(2)
+            # Split by a bucket column, or carried over rows of one bucket each.
+            assert "bucket" in keys or order.startswith("bucket"), block
