@@ -81,3 +81,27 @@ def test_shape_and_affixes_agree_between_spark_and_python(spark):
         n = min(6, len(r["w"]))
         assert r["p"] == [r["w"][:k] for k in range(1, n + 1)]
         assert r["s"] == [r["w"][-k:] for k in range(1, n + 1)]
+
+
+def test_labelled_corpus_rules_on_hand_built_lines(spark):
+    from mentiontally.sources.corpus import corpus_line_rejects, labelled_corpus_scan
+
+    # Made-up labelled file: CR line ends, doubled blank lines, a space instead of a
+    # tab, a third column and a missing label inside a sequence.
+    lines = ["Harlow\tPERSON", "left\tO", "the\tO", "United\tLOCATION\r", "States LOCATION", ".\tO",
+             "", "", "Scotland\tORGANIZATION", "Bank\tORGANIZATION", "waited\tO\tNNP", "oops",
+             ".\tO", "   "]
+    df = spark.createDataFrame([(100 + i, "train-a.tsv", i + 1, line) for i, line in enumerate(lines)],
+                               "line_id long, file_name string, line_no int, line string")
+    got = sorted((r["seq_id"], r["pos"], r["token"], r["label"]) for r in labelled_corpus_scan(df).collect())
+    assert got == [(100, 0, "Harlow", "PERSON"), (100, 1, "left", "O"), (100, 2, "the", "O"),
+                   (100, 3, "United", "LOCATION"), (100, 4, "States", "LOCATION"), (100, 5, ".", "O"),
+                   (108, 0, "Scotland", "ORGANIZATION"), (108, 1, "Bank", "ORGANIZATION"), (108, 2, ".", "O")]
+    rejects = {r["line_no"]: r["n_fields"] for r in corpus_line_rejects(df).collect()}
+    assert rejects == {11: 3, 12: 1}
+    tokens = labelled_corpus_scan(df)
+    transitions = {(r["prev_label"], r["label"]): r["transitions"]
+                   for r in X.label_transitions(tokens).collect()}
+    assert transitions == {("PERSON", "O"): 1, ("O", "O"): 1, ("O", "LOCATION"): 1,
+                           ("LOCATION", "LOCATION"): 1, ("LOCATION", "O"): 1,
+                           ("ORGANIZATION", "ORGANIZATION"): 1, ("ORGANIZATION", "O"): 1}
