@@ -259,3 +259,18 @@ def test_unmentioned_terms_and_location_mentions(spark, odd_dir):
     rows = B.location_mentions(spark, odd_dir).collect()
     assert {(r["msg_id"], r["span_begin"]): r["place"] for r in rows} == mentions
     assert len(rows) == len(mentions) and all(r["count"] == 1 for r in rows)
+
+
+def test_skip_failed_records_keeps_rejects(spark, odd_dir):
+    spans = brute_message_spans(odd_dir)
+    texts = {r["msg_id"]: r["value"].decode("utf-8", "replace") for r in read_rows(odd_dir, "messages")
+             if r["value"]}
+    refused = {k for k, t in texts.items() if len(t) % 7 == 0}
+    rows = {r["msg_id"]: r for r in B.skip_failed_records(
+        spark, odd_dir, fail_when=lambda t: len(t) % 7 == 0).collect()}
+    assert set(rows) == set(spans)
+    for k, r in rows.items():
+        if k in refused:
+            assert r["n_spans"] is None and "refused" in r["error"]
+        else:
+            assert r["error"] is None and r["n_spans"] == len(spans[k])
