@@ -201,3 +201,23 @@ def test_failure_between_deltas_and_publish_is_redone_once(spark, terms, scratch
     keys = [(r["batch_id"], r["key"]) for r in published]
     assert len(keys) == len(set(keys))
     assert sorted(set(keys)) == sorted((b, p) for b, d in enumerate(DELTAS) for p in d)
+
+
+@pytest.mark.parametrize("lateness,london", [("1 hour", 1), ("5 hours", 2)])
+def test_watermark_drops_records_later_than_the_limit(spark, terms, scratch, lateness, london):
+    """A record older than the watermark is dropped once the watermark has
+    passed it (late records are filtered with the previous batch's
+    watermark); within the limit nothing is dropped."""
+    t = datetime.datetime(2026, 3, 1, 10, 0, tzinfo=datetime.timezone.utc)
+    # Made-up batches: on time, two hours later (twice), then a record from 10:30.
+    batches = [[(1, t, "London")], [(2, t + datetime.timedelta(hours=2), "Paris")],
+               [(3, t + datetime.timedelta(hours=2, minutes=10), "Paris")],
+               [(4, t + datetime.timedelta(minutes=30), "London")]]
+    for b, rows in enumerate(batches):
+        data = [(mid, "texts", 0, b, ts, None, text.encode("utf-8")) for mid, ts, text in rows]
+        spark.createDataFrame(data, MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/b{b:05d}")
+    cfg = P.PipelineConfig("wm", f"{scratch}/out")
+    P.watermarked_hourly_counts(read_text_stream(spark, f"{scratch}/in/b*"), terms, cfg, lateness=lateness)
+    got = {(r["window_start"].hour, r["place"]): r["occurrences"]
+           for r in P.latest_window_counts(spark, cfg.root).collect()}
+    assert got == {(10, "London"): london, (12, "Paris"): 2}
