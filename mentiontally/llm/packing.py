@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiontally.llm.storage import stored
+from mentiontally.llm.storage import documents, stored
 from mentiontally.llm.text import default_tokenizer, word_tokenizer
 from mentiontally.session import ship_package
 
@@ -160,3 +160,8 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacit
     """
     pieces = token_pieces(docs, tokenizer_path or default_tokenizer(), capacity)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens."""
+    return packed_documents(documents(spark, tables_dir))
