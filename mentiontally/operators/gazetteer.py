@@ -17,10 +17,10 @@ ENTITY_LABELS = ("PERSON", "LOCATION", "ORGANIZATION")
 
 # A term must start and end on a letter or digit so that its occurrences can
 # be anchored on word edges.
-_EDGE_PATTERN = r"(?s)^[\p{L}\p{N}](.*[\p{L}\p{N}])?$"
+_EDGE_PATTERN = r"(?s)\A[\p{L}\p{N}](.*[\p{L}\p{N}])?\z"
 
-# Above these bounds the term list is not broadcast; tagging switches to the
-# chunked path (several passes, each with a bounded automaton).
+# Most terms and characters of one broadcast. A longer list is broadcast in
+# several pieces, which the tagger searches one after the other in each text.
 MAX_BROADCAST_TERMS = 2_000_000
 MAX_BROADCAST_CHARS = 64 * 1024 * 1024
 
@@ -72,9 +72,8 @@ class TermList:
     """Usable terms, measured on the cluster, split into broadcastable pieces.
 
     ``pieces`` is 1 when the whole list fits the broadcast bounds. A larger
-    list is split by a hash of the term; the tagger then scans once per
-    piece, collecting and broadcasting one bounded piece at a time, so the
-    driver never holds more than one piece.
+    list is split by a hash of the term and collected and broadcast one
+    bounded piece at a time, so the driver never holds more than one piece.
     """
 
     terms: DataFrame

@@ -17,6 +17,7 @@ and the rest of the batch goes on.
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
 import uuid
 from collections.abc import Iterator
@@ -62,19 +63,24 @@ def build_automaton(pairs):
     return automaton
 
 
-def cached_automaton(broadcast, token: str):
-    """The automaton of a broadcast term list, built once per Python worker."""
-    automaton = _AUTOMATA.get(token)
-    if automaton is None:
-        automaton = _AUTOMATA[token] = build_automaton(broadcast.value)
-    return automaton
+def broadcast_terms(spark: SparkSession, terms: TermList) -> list:
+    """One broadcast per piece of the term list."""
+    return [spark.sparkContext.broadcast(terms.piece(i)) for i in range(terms.pieces)]
+
 
+def cached_automata(broadcasts: list, token: str) -> list:
+    """The automata of a broadcast term list, built once per Python worker."""
+    automata = _AUTOMATA.get(token)
+    if automata is None:
+        automata = _AUTOMATA[token] = [build_automaton(b.value) for b in broadcasts]
+    return automata
 
-def edge_occurrences(text: str, automaton) -> dict[int, tuple[int, str]]:
-    """Longest edge-anchored occurrence per start offset: start -> (end, label)."""
+
+def edge_occurrences(text: str, *automata) -> dict[int, tuple[int, str]]:
+    """Longest edge-anchored occurrence per start offset, over all automata: start -> (end, label)."""
     n = len(text)
     best: dict[int, tuple[int, str]] = {}
-    for last, (length, label) in automaton.iter(text):
+    for last, (length, label) in itertools.chain.from_iterable(a.iter(text) for a in automata):
         start = last - length + 1
         end = last + 1
         if start > 0 and is_word_char(text[start - 1]):
@@ -98,11 +104,11 @@ def leftmost_longest(best: dict[int, tuple[int, str]]) -> list[tuple[str, int, i
     return spans
 
 
-def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
+def find_spans(text: str, *automata) -> list[tuple[str, int, int]]:
     """Spans of one text, as (label, begin, end)."""
     if not text:
         return []
-    return leftmost_longest(edge_occurrences(text, automaton))
+    return leftmost_longest(edge_occurrences(text, *automata))
 
 
 def _span_rows(text, spans):
@@ -110,14 +116,14 @@ def _span_rows(text, spans):
             for label, b, e in spans]
 
 
-def _tagger(broadcast, text_col: str, key_col: str | None, resolve: bool, fail_when=None):
+def _tagger(broadcasts: list, text_col: str, key_col: str | None, fail_when=None):
     """The per-partition function handed to ``mapInArrow``."""
     token = uuid.uuid4().hex
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        automaton = cached_automaton(broadcast, token)
+        automata = cached_automata(broadcasts, token)
         span_type = pa.list_(pa.struct([
             pa.field("label", pa.string(), False), pa.field("span_begin", pa.int32(), False),
             pa.field("span_end", pa.int32(), False), pa.field("mention", pa.string(), False)]))
@@ -136,12 +142,8 @@ def _tagger(broadcast, text_col: str, key_col: str | None, resolve: bool, fail_w
                             raise ValueError("record refused by the tagger")
                         if text is None:
                             spans, error = [], None
-                        elif resolve:
-                            spans, error = _span_rows(text, find_spans(text, automaton)), None
                         else:
-                            occ = edge_occurrences(text, automaton)
-                            spans = _span_rows(text, [(lab, b, e) for b, (e, lab) in occ.items()])
-                            error = None
+                            spans, error = _span_rows(text, find_spans(text, *automata)), None
                     except Exception as exc:  # one bad record must not stop the batch
                         spans, error = None, f"{type(exc).__name__}: {exc}"
                     if key is not None:
@@ -194,58 +196,8 @@ def tag_entities(df: DataFrame, terms: TermList, text_col: str = "text",
     """
     spark = df.sparkSession
     ship_package(spark)
-    if terms.pieces == 1:
-        broadcast = spark.sparkContext.broadcast(terms.piece(0))
-        return df.mapInArrow(_tagger(broadcast, text_col, key_col, True, fail_when),
-                             _output_schema(df))
-    return _tag_in_pieces(spark, df, terms, text_col, key_col, fail_when)
-
-
-def _tag_in_pieces(spark: SparkSession, df: DataFrame, terms: TermList, text_col: str,
-                   key_col: str | None, fail_when) -> DataFrame:
-    """Tagging with a term list too large for one broadcast.
-
-    Each piece yields every edge-anchored occurrence of its terms (the
-    longest per start). The union over pieces holds exactly the candidates a
-    single automaton would see; the leftmost-longest choice then runs in the
-    JVM per row with ``aggregate`` over the start-sorted candidates.
-    """
-    if key_col is None:
-        raise ValueError("tagging with a split term list needs a key column")
-    candidates = None
-    for index in range(terms.pieces):
-        broadcast = spark.sparkContext.broadcast(terms.piece(index))
-        part = (df.select(key_col, text_col)
-                .mapInArrow(_tagger(broadcast, text_col, key_col, False, fail_when),
-                            _output_schema(df.select(key_col, text_col)))
-                .select(key_col, "spans", "tag_error"))
-        candidates = part if candidates is None else candidates.unionByName(part)
-    flat = candidates.select(key_col, "tag_error", F.explode_outer("spans").alias("s"))
-    grouped = (flat.groupBy(key_col)
-               .agg(F.array_sort(F.collect_list(
-                        F.when(F.col("s").isNotNull(),
-                               F.struct(F.col("s.span_begin").alias("span_begin"),
-                                        (-F.col("s.span_end")).alias("neg_end"),
-                                        F.col("s.label").alias("label"),
-                                        F.col("s.span_end").alias("span_end"),
-                                        F.col("s.mention").alias("mention"))))).alias("cands"),
-                    F.max("tag_error").alias("tag_error")))
-    empty = F.array().cast(T.ArrayType(SPAN_STRUCT))
-    chosen = F.aggregate(
-        "cands",
-        F.struct(F.lit(0).alias("pos"), empty.alias("spans")),
-        lambda acc, c: F.when(
-            c["span_begin"] >= acc["pos"],
-            F.struct(c["span_end"].alias("pos"),
-                     F.concat(acc["spans"], F.array(F.struct(
-                         c["label"].alias("label"), c["span_begin"].alias("span_begin"),
-                         c["span_end"].alias("span_end"), c["mention"].alias("mention")))
-                     ).alias("spans"))).otherwise(acc),
-        lambda acc: acc["spans"])
-    resolved = grouped.select(key_col, F.when(F.col("tag_error").isNull(), chosen).alias("spans"),
-                              "tag_error")
-    return df.join(resolved, key_col, "left").withColumn(
-        "spans", F.when(F.col("tag_error").isNull(), F.coalesce("spans", empty)))
+    return df.mapInArrow(_tagger(broadcast_terms(spark, terms), text_col, key_col, fail_when),
+                         _output_schema(df))
 
 
 def spans_of_class(spans: Column | str, label: Column | str) -> Column:

@@ -162,12 +162,11 @@ class TaggerModel:
 
 
 def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
-                 max_iter: int = 25, reg: float = 1e-4, vocab_size: int = 1 << 20,
-                 min_df: float = 1.0) -> TaggerModel:
+                 max_iter: int = 25, reg: float = 1e-4, min_df: float = 1.0) -> TaggerModel:
     """Fit the model on labelled tokens (seq_id, pos, token, label).
 
-    Labels outside the four classes are dropped. ``vocab_size`` bounds the
-    feature vocabulary (and with it the model), which MLlib keeps whole.
+    Labels outside the four classes are dropped. Every feature that
+    occurs in ``min_df`` rows or more is kept.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer
@@ -180,6 +179,7 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
     rows = rows.withColumn("y", F.col("y") - 1).persist()
     n_rows = rows.count()
     rows = rows.coalesce(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION)))
+    vocab_size = max(1, rows.select(F.explode("features").alias("f")).agg(F.count_distinct("f")).first()[0])
     vectorizer = CountVectorizer(inputCol="features", outputCol="vec", binary=True,
                                  vocabSize=vocab_size, minDF=min_df).fit(rows)
     data = vectorizer.transform(rows)

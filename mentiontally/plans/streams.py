@@ -15,6 +15,7 @@ name, input topic, consumer group, output topic, broker) plus a root folder::
 from __future__ import annotations
 
 import argparse
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +29,33 @@ from mentiontally.streaming import tables as TB
 from mentiontally.streaming.source import read_lookup_stream, read_text_stream
 
 
-def _stream(spark: SparkSession, landing: str, glob: str | None = None) -> DataFrame:
-    return read_text_stream(spark, landing, file_glob=glob)
+@dataclass(frozen=True)
+class Landing:
+    """A landed topic: the glob of its folders and how many files make a micro-batch."""
+
+    path: str
+    files_per_batch: int = 1
+
+
+def _stream(spark: SparkSession, landing: Landing | str) -> DataFrame:
+    """The landed topic as a stream; a plain path is read one file at a time."""
+    landing = landing if isinstance(landing, Landing) else Landing(landing)
+    return read_text_stream(spark, landing.path, max_files_per_trigger=landing.files_per_batch)
 
 
 def _config(name: str, root: str, tag_partitions: int | None, **kwargs) -> P.PipelineConfig:
     return P.PipelineConfig(name, root, tag_partitions=tag_partitions, **kwargs)
 
 
-def text_stream_source(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def text_stream_source(spark: SparkSession, landing: Landing | str, root: str) -> DataFrame:
     """Every delivered row with the batch that read it (repeats kept)."""
     P.capture_stream(_stream(spark, landing), P.PipelineConfig("text_stream_source", root))
-    landed = spark.read.parquet(f"{root}/landed")
-    return TB.committed_only(landed, spark, root).select(
+    return TB.committed_only(spark, root, "landed").select(
         F.col("batch_id").cast("bigint"), "msg_id", "topic", "topic_partition", "topic_offset",
         "record_ts", "feed", "value")
 
 
-def stream_batch_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def stream_batch_counts(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                         tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, place, occurrences): LOCATION counts of each micro-batch."""
     terms = load_terms_from_table(spark, tables_dir)
@@ -54,18 +64,17 @@ def stream_batch_counts(spark: SparkSession, landing: str, tables_dir: str, root
     return TB.committed_deltas(spark, root)
 
 
-def publish_location_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def publish_location_counts(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                             legacy: bool = False, tag_partitions: int | None = None) -> DataFrame:
     """(batch_id, key, value): the keyed messages published per batch."""
     terms = load_terms_from_table(spark, tables_dir)
     cfg = _config("publish_location_counts", root, tag_partitions, legacy_format=legacy)
     P.publish_location_counts(_stream(spark, landing), terms, cfg)
-    published = spark.read.parquet(f"{root}/published")
-    return TB.committed_only(published, spark, root).select(
+    return TB.committed_only(spark, root, "published").select(
         F.col("batch_id").cast("bigint"), "key", "value")
 
 
-def queryable_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def queryable_totals(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                      merge_every: int = 2, tag_partitions: int | None = None) -> DataFrame:
     """(place, total) after the whole topic is consumed: published per-batch
     counts, committed deltas and snapshots folded every ``merge_every`` batches."""
@@ -75,7 +84,7 @@ def queryable_totals(spark: SparkSession, landing: str, tables_dir: str, root: s
     return TB.read_totals(spark, root)
 
 
-def resume_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def resume_running_totals(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                           stop_after_batches: int = 2, tag_partitions: int | None = None) -> DataFrame:
     """Run the totals stream, stop it after a few batches, restart it from the
     same checkpoint and consume the rest; returns the final totals."""
@@ -92,7 +101,7 @@ def totals_table(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_totals(spark, root)
 
 
-def merge_totals_snapshot(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def merge_totals_snapshot(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                           tag_partitions: int | None = None) -> DataFrame:
     """Build the committed deltas with the publishing stream, then fold them
     into the stored snapshot; a second merge changes nothing."""
@@ -103,7 +112,7 @@ def merge_totals_snapshot(spark: SparkSession, landing: str, tables_dir: str, ro
     return TB.merge_totals_snapshot(spark, root)
 
 
-def stream_running_totals(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def stream_running_totals(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                           tag_partitions: int | None = None) -> DataFrame:
     """(place, total) kept in stream state, as last emitted per place."""
     terms = load_terms_from_table(spark, tables_dir)
@@ -112,18 +121,17 @@ def stream_running_totals(spark: SparkSession, landing: str, tables_dir: str, ro
     return P.latest_running_totals(spark, root)
 
 
-def stream_entity_spans(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def stream_entity_spans(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                         tag_partitions: int | None = None) -> DataFrame:
     """The spans table appended batch by batch, each message once."""
     terms = load_terms_from_table(spark, tables_dir)
     P.stream_entity_spans(_stream(spark, landing), terms,
                           _config("stream_entity_spans", root, tag_partitions))
-    spans = spark.read.parquet(f"{root}/spans")
-    return TB.committed_only(spans, spark, root).select(
+    return TB.committed_only(spark, root, "spans").select(
         "msg_id", "label", "span_begin", "span_end", "mention")
 
 
-def watch_places(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def watch_places(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                  every: str = "5 seconds", tag_partitions: int | None = None) -> DataFrame:
     """Running totals of the watched places, re-emitted on a fixed trigger."""
     terms = load_terms_from_table(spark, tables_dir)
@@ -139,7 +147,7 @@ def answer_lookups(spark: SparkSession, lookup_landing: str, totals_root: str, r
     return P.read_replies(spark, root)
 
 
-def watermarked_hourly_counts(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def watermarked_hourly_counts(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                               lateness: str = "1 hour", tag_partitions: int | None = None) -> DataFrame:
     """Hourly LOCATION counts of record time, records later than ``lateness`` dropped."""
     terms = load_terms_from_table(spark, tables_dir)
@@ -149,7 +157,7 @@ def watermarked_hourly_counts(spark: SparkSession, landing: str, tables_dir: str
     return P.latest_window_counts(spark, root)
 
 
-def count_consistency_audit(spark: SparkSession, landing: str, tables_dir: str, root: str,
+def count_consistency_audit(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                             tag_partitions: int | None = None) -> DataFrame:
     """Published deltas, stored totals and a batch recount, side by side per place."""
     totals = queryable_totals(spark, landing, tables_dir, root, tag_partitions=tag_partitions)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from mentiontally.operators import trained as TR
 from mentiontally.operators.gazetteer import TermList, load_terms_from_table
 from mentiontally.operators.mentions import message_texts
-from mentiontally.operators.tagging import cached_automaton, find_spans, spread_for_tagging
+from mentiontally.operators.tagging import broadcast_terms, cached_automata, find_spans, spread_for_tagging
 from mentiontally.session import new_run_dir, ship_package
 from mentiontally.sources.corpus import labelled_corpus_scan
 from mentiontally.sources.tables import read_table
@@ -83,13 +83,13 @@ def _tag_token_sequences(sequences: DataFrame, terms: TermList) -> DataFrame:
     ship_package(spark)
     import uuid
 
-    broadcast = spark.sparkContext.broadcast(terms.piece(0))
+    broadcasts = broadcast_terms(spark, terms)
     token = uuid.uuid4().hex
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        automaton = cached_automaton(broadcast, token)
+        automata = cached_automata(broadcasts, token)
         for batch in batches:
             sids = batch.column(0).to_pylist()
             toks = batch.column(1).to_pylist()
@@ -100,7 +100,7 @@ def _tag_token_sequences(sequences: DataFrame, terms: TermList) -> DataFrame:
                     starts[at] = i
                     ends[at + len(w)] = i
                     at += len(w) + 1
-                for label, b, e in find_spans(" ".join(words), automaton):
+                for label, b, e in find_spans(" ".join(words), *automata):
                     first, last = starts.get(b), ends.get(e)
                     o_sid.append(sid)
                     o_lab.append(label)
@@ -119,8 +119,6 @@ def _tag_token_sequences(sequences: DataFrame, terms: TermList) -> DataFrame:
 def evaluate_gazetteer_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the term-list tagger on the held-out files."""
     terms = load_terms_from_table(spark, tables_dir)
-    if terms.pieces != 1:
-        raise ValueError("scoring a split term list is not supported")
     held = corpus_split(spark, tables_dir, "test")
     sequences = (held.groupBy("seq_id")
                  .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("t"))

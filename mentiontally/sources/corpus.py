@@ -24,9 +24,9 @@ LINES_PER_BUCKET = 100_000
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    body = F.regexp_replace("line", r"\r$", "")
-    fields = F.split(F.regexp_replace(body, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
-    is_break = body.rlike(r"^\s*$")
+    body = F.regexp_replace("line", r"\r\z", "")
+    fields = F.split(F.regexp_replace(body, r"^[ \t]+|[ \t]+\z", ""), r"[ \t]+")
+    is_break = body.rlike(r"\A\s*\z")
     return (lines
             .withColumn("is_break", is_break)
             .withColumn("fields", F.when(~is_break, fields))

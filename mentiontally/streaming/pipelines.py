@@ -100,6 +100,8 @@ def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = N
                 break
             time.sleep(0.2)
         query.stop()
+        if query.exception() is not None:
+            raise query.exception()
         return query
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
@@ -319,10 +321,9 @@ def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
 
 def read_replies(spark: SparkSession, root: str) -> DataFrame:
     """The replies of committed lookup batches."""
-    replies = TB.read_partitioned(spark, f"{root}/replies")
-    if replies is None:
+    if TB.last_committed(spark, root) < 0:
         return spark.createDataFrame([], "request_id bigint, args string, individual_count bigint")
-    return TB.committed_only(replies, spark, root).select("request_id", "args", "individual_count")
+    return TB.committed_only(spark, root, "replies").select("request_id", "args", "individual_count")
 
 
 def watermarked_hourly_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig,

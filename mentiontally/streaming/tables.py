@@ -57,9 +57,14 @@ def last_committed(spark: SparkSession, root: str) -> int:
     return -1 if last is None else int(last)
 
 
-def committed_only(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    """Rows of a batch-partitioned table whose batch is committed."""
-    return df.where(F.col("batch_id") <= F.lit(last_committed(spark, root)))
+def committed_only(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of the batch-partitioned table ``<root>/<table>`` whose batch is committed.
+
+    The commit log is read before the files are listed, so a batch that
+    commits in between is left out whole.
+    """
+    last = last_committed(spark, root)
+    return spark.read.parquet(f"{root}/{table}").where(F.col("batch_id") <= last)
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
@@ -67,12 +72,15 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
     write_batch(spark.createDataFrame([(True,)], "committed boolean").coalesce(1), f"{root}/commits", batch_id)
 
 
-def committed_deltas(spark: SparkSession, root: str, after: int = -1) -> DataFrame:
-    """(batch_id, place, occurrences) of committed batches with id above ``after``."""
+def committed_deltas(spark: SparkSession, root: str, after: int = -1, last: int | None = None) -> DataFrame:
+    """(batch_id, place, occurrences) of committed batches above ``after``, up to ``last`` if given.
+
+    As in ``committed_only``, the commit log is read before the files are listed.
+    """
+    last = last_committed(spark, root) if last is None else last
     deltas = read_partitioned(spark, f"{root}/deltas", DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], "batch_id bigint, place string, occurrences bigint")
-    last = last_committed(spark, root)
     return (deltas.where((F.col("batch_id") > after) & (F.col("batch_id") <= last))
             .select("batch_id", "place", "occurrences"))
 
@@ -117,7 +125,7 @@ def merge_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """
     last, snap = latest_snapshot(spark, root)
     top = last_committed(spark, root)
-    pending = committed_deltas(spark, root, after=last)
+    pending = committed_deltas(spark, root, after=last, last=top)
     if top <= last:
         if snap is None:
             return spark.createDataFrame([], "place string, total bigint, last_batch_id bigint")
