@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mentiontally.llm import (attention, decontamination, licenses, line_templates, neighbours, packing, simhash,
-                              text, token_counts, toxicity)
+from mentiontally.llm import (attention, decontamination, licenses, line_templates, neighbours, packing, repeats,
+                              simhash, text, token_counts, toxicity)
 
 DOCS = "doc_id long, text string, lang string, source string, score int"
 
@@ -116,6 +116,24 @@ def test_recurring_lines_stay_once(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_repeats_equal_brute_force(spark, docs, texts, empty):
+    odd = ["ab" * 90, "x" + "ab" * 70, "é" * 60 + "z" * 130, None, "é" * 60]
+    rows = [*texts, *odd]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    got, seen = {r["doc_id"]: r for r in repeats.without_repeats(frame).collect()}, set()
+    for i, t in enumerate(rows):
+        data = (t or "").encode()
+        gone = [False] * len(data)
+        for s in range(len(data) - 99):
+            if data[s:s + 100] in seen:
+                gone[s:s + 100] = [True] * 100
+            seen.add(data[s:s + 100])
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
+        assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"]) == (len(data), sum(gone), spans)
+        assert bytes(got[i]["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
+    assert repeats.without_repeats(empty).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, texts, empty):
     rng = random.Random(1)
     clean = [" ".join(rng.choices((texts[42] or "").split(), k=60)) for _ in range(400)]
