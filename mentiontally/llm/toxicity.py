@@ -185,7 +185,8 @@ class Scorer:
 
     def _learn(self, new: pa.Array) -> None:
         letters = _letters(new).dictionary_encode()
-        values = self.models.word_evidence(letters.dictionary)
+        words = letters.dictionary
+        values = np.concatenate([self.models.word_evidence(words.slice(i, 50_000)) for i in range(0, len(words), 50_000)])
         self.values = np.concatenate([self.values, values[letters.indices.to_numpy()]])
         self.known = pa.concat_arrays([self.known, new])
 
