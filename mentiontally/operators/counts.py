@@ -42,6 +42,35 @@ def daily_location_counts(tagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def trending_places(daily: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """(record_date, rank, place, occurrences, week_before, rise): each day's steepest risers.
+
+    ``rise`` compares a day with the mean of the ``days`` before it, in whole
+    numbers; days without a mention count 0. Every daily count is sent to the
+    days that look back on it, so no window runs over a place's history.
+    """
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("ahead")
+    sent = daily.select("record_date", "place", "occurrences", ahead)
+    own = F.col("ahead") == 0
+    risen = (sent.groupBy(F.date_add("record_date", F.col("ahead")).alias("record_date"), "place")
+             .agg(F.sum(F.when(own, F.col("occurrences"))).alias("occurrences"),
+                  F.coalesce(F.sum(F.when(~own, F.col("occurrences"))), F.lit(0)).alias("week_before"))
+             .withColumn("rise", days * F.col("occurrences") - F.col("week_before"))
+             .where(F.col("rise") > 0))
+    order = Window.partitionBy("record_date").orderBy(F.col("rise").desc(), "place")
+    return (risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("record_date", "rank", "place", "occurrences", "week_before", "rise"))
+
+
+def total_corrections(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """(place, old_total, new_total, correction) of every place whose (place, total) differ; an absent place has 0."""
+    old, new = F.coalesce("old_total", F.lit(0)), F.coalesce("new_total", F.lit(0))
+    return (stored.withColumnRenamed("total", "old_total")
+            .join(recounted.withColumnRenamed("total", "new_total"), "place", "full")
+            .select("place", old.alias("old_total"), new.alias("new_total"), (new - old).alias("correction"))
+            .where(F.col("correction") != 0))
+
+
 def sum_count_deltas(deltas: DataFrame) -> DataFrame:
     """Regroup per-batch (batch, place, occurrences) deltas into (place, total)."""
     return deltas.groupBy("place").agg(F.sum("occurrences").cast("bigint").alias("total"))

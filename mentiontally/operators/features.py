@@ -67,6 +67,28 @@ def context_features(featured: DataFrame, width: int = CONTEXT_WIDTH) -> DataFra
                     "next_shape", "left_bag", "right_bag"))
 
 
+def shape_and_real_word_features(featured: DataFrame, short: int = 3) -> DataFrame:
+    """(seq_id, pos, last_real_word, next_real_word, shape_pair, shape_triple).
+
+    Where a neighbour has at most ``short`` code points, the word beyond it
+    is the real word on that side. Shape lists end at the token and are null
+    where they would begin before the sequence.
+    """
+    offsets = F.array(*[F.lit(k) for k in range(-2, 3)])
+    sent = featured.select("seq_id", "pos", "norm", "shape", F.explode(offsets).alias("k"))
+    at = lambda col, k: F.max(F.when(F.col("k") == k, F.col(col)))
+    grouped = sent.groupBy("seq_id", (F.col("pos") - F.col("k")).alias("pos")).agg(
+        *[at("norm", k).alias(f"norm{k}") for k in (-2, -1, 1, 2)],
+        *[at("shape", k).alias(f"shape{k}") for k in (-2, -1, 0)])
+    beyond = lambda near, far: F.when(F.char_length(near) <= short, F.col(far))
+    shapes = lambda *cols: F.when(F.col(cols[0]).isNotNull(), F.array(*cols))
+    return grouped.where(F.col("shape0").isNotNull()).select(
+        "seq_id", F.col("pos").cast("int"),
+        beyond("norm-1", "norm-2").alias("last_real_word"), beyond("norm1", "norm2").alias("next_real_word"),
+        shapes("shape-1", "shape0").alias("shape_pair"),
+        shapes("shape-2", "shape-1", "shape0").alias("shape_triple"))
+
+
 def recurrence_features(tokens: DataFrame) -> DataFrame:
     """Adds ``recurs``: a capitalised token that occurs at another pos of its sequence.
 

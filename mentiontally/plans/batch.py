@@ -8,15 +8,18 @@ write it under the run folder first and return the written table.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiontally.functions.formats import keyed_messages
+from mentiontally.operators import candidates as N
 from mentiontally.operators import counts as C
 from mentiontally.operators import ingest_stats as I
 from mentiontally.operators import lookups as L
 from mentiontally.operators import mentions as M
-from mentiontally.operators.gazetteer import (gazetteer_terms as usable_terms, load_terms_from_table,
+from mentiontally.operators.gazetteer import (gazetteer_terms as usable_terms, load_terms, load_terms_from_table,
                                               validate_gazetteer as gazetteer_problems)
 from mentiontally.operators.tokens import token_table as split_tokens
 from mentiontally.session import new_run_dir
@@ -103,6 +106,12 @@ def span_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.span_text_lists(_messages(spark, tables_dir), terms)
 
 
+def term_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names in the messages that the term list lacks, with their mentions and requests."""
+    texts = M.tag_texts(M.message_texts(_messages(spark, tables_dir)), load_terms_from_table(spark, tables_dir))
+    return N.term_candidates(N.message_names(texts), read_table(spark, tables_dir, "lookups"))
+
+
 def filter_entity_class(spark: SparkSession, tables_dir: str, label: str = "ORGANIZATION") -> DataFrame:
     """Spans of one class, chosen after tagging all classes."""
     return M.filter_entity_class(_tagged(spark, tables_dir, keep=()), label)
@@ -189,6 +198,39 @@ def daily_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.daily_location_counts(_tagged(spark, tables_dir, keep=("record_ts",)))
 
 
+def trending_places(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each day, the k places that rose most above their level of the week before."""
+    return C.trending_places(daily_location_counts(spark, tables_dir), k)
+
+
+def correct_totals_for_new_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 cutoff: datetime.datetime = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+                                 ) -> DataFrame:
+    """Bring stored totals up to date after the term list has grown, and say what changed.
+
+    The totals to correct are those of the terms added before ``cutoff``. Writes
+    ``<out_dir>/corrections``, then ``count_messages`` (one keyed message for each
+    correction, which consumers add to what they hold), then the new ``totals``. All three depend
+    on the input only and replace what is there, so a rerun corrects nothing twice.
+    """
+    out_dir = out_dir or new_run_dir(spark, "correct_totals")
+    gazetteer = read_table(spark, tables_dir, "gazetteer")
+    older = gazetteer.where(F.col("added_ts") < F.lit(cutoff))
+    if usable_terms(older).isEmpty():
+        old = spark.createDataFrame([], "place string, total bigint")
+    else:
+        tagged = M.tagged_messages(_messages(spark, tables_dir), load_terms(spark, older), keep=())
+        old = C.location_counts(tagged).withColumnRenamed("occurrences", "total")
+    new = location_counts_frame(spark, tables_dir).withColumnRenamed("occurrences", "total")
+    stored = write_table(old, f"{out_dir}/totals_before")
+    corrections = write_table(C.total_corrections(stored, new), f"{out_dir}/corrections")
+    write_table(keyed_messages(corrections, count_col="correction"), f"{out_dir}/count_messages")
+    changes = corrections.select("place", F.col("correction").alias("total"))
+    write_table(stored.unionByName(changes).groupBy("place").agg(F.sum("total").alias("total")).where(F.col("total") != 0),
+                f"{out_dir}/totals")
+    return corrections
+
+
 def sum_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-batched deltas of the location counts, regrouped into totals."""
     deltas = (C.daily_location_counts(_tagged(spark, tables_dir, keep=("record_ts",)))
