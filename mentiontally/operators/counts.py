@@ -114,19 +114,16 @@ def cooccurring_places(tagged: DataFrame) -> DataFrame:
     """(place_a, place_b, messages) for unordered pairs of distinct places
     mentioned in one message, place_a first in code point order.
 
-    Pairs are built inside each message row from its sorted distinct places;
-    a message contributes one row per pair, bounded by its own length.
+    Each place of a message's sorted distinct places is followed by the rest
+    of that list, so no row ever holds all pairs of a long text.
     """
     places = F.array_sort(F.array_distinct(F.transform(
         spans_of_class("spans", "LOCATION"), lambda s: s["mention"])))
-    per_msg = tagged.select(places.alias("p")).where(F.size("p") >= 2)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("p") - 2),
-        lambda i: F.transform(F.slice("p", i + 2, F.size("p")),
-                              lambda b: F.struct(F.element_at("p", i + 1).alias("place_a"),
-                                                 b.alias("place_b")))))
-    return (per_msg.select(F.explode(pairs).alias("pair"))
-            .groupBy("pair.place_a", "pair.place_b").agg(F.count(F.lit(1)).alias("messages")))
+    first = (tagged.select(places.alias("p")).where(F.size("p") >= 2)
+             .select("p", F.posexplode("p").alias("at", "place_a")))
+    rest = F.slice("p", F.col("at") + 2, F.size("p"))
+    return (first.select("place_a", F.explode(rest).alias("place_b"))
+            .groupBy("place_a", "place_b").agg(F.count(F.lit(1)).alias("messages")))
 
 
 def approx_distinct_places(tagged: DataFrame, rsd: float = 0.01) -> DataFrame:
