@@ -12,7 +12,7 @@ from mentiontally.llm.storage import documents, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that the toxicity models reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    models = toxicity.fitted(toxicity.labelled_texts(docs, labels))
+    models = toxicity.fitted(docs, labels)
     return toxicity.scored(docs, models).filter("predicted = 0").select(*docs.columns)
 
 

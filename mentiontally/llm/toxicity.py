@@ -9,6 +9,7 @@ neither. A document's score compares its length-normalised log-likelihoods.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -218,20 +219,29 @@ def fit_models(texts: pa.Array, toxic: np.ndarray) -> LetterModels:
     return models(np.ones(len(texts), bool)).calibrated(evidence, toxic)
 
 
-def fitted(labelled: DataFrame, max_texts: int = 4000) -> LetterModels:
-    """Fit on labelled texts: distinct texts of ``labelled`` (``text, toxic``), at most ``max_texts``.
+def fitted(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> LetterModels:
+    """Fit on the texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks, at most ``max_texts`` distinct ones.
 
     Beyond that bound the texts with the smallest hashes are taken, so the
-    choice doesn't depend on order or source. It bounds what the driver
-    holds; rows with a null label are left out.
+    choice doesn't depend on order or source. They are chosen by hash, so only chosen texts are
+    moved, to the one task that fits the models. Rows with a null label are left out.
     """
-    chosen = (labelled.filter("toxic is not null").groupBy(F.xxhash64("text").alias("at")).agg(
-        F.any_value("text").alias("text"), F.max("toxic").alias("toxic")).orderBy("at").limit(max_texts))
-    table = chosen.select("text", F.col("toxic").cast("double")).toArrow().combine_chunks()
-    if not len(table):
-        return LetterModels([], 0.0, -30.0)
-    texts = table["text"].combine_chunks()
-    return fit_models(texts.cast(pa.large_string()), table["toxic"].to_numpy().copy())
+    ship_package(docs.sparkSession)
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("at"))
+    chosen = (hashed.join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id").groupBy("at")
+              .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").cast("double").alias("toxic")).orderBy("at").limit(max_texts))
+    texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("at")).join(F.broadcast(chosen), ["doc_id", "at"])
+             .select("at", "text", "toxic").dropDuplicates(["at"]))
+
+    def fit(batches):
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            table = pa.Table.from_batches(batches).sort_by("at").combine_chunks()
+            models = fit_models(table["text"].chunk(0).cast(pa.large_string()), table["toxic"].to_numpy().copy())
+            yield pa.record_batch({"models": pa.array([pickle.dumps(models)], pa.binary())})
+
+    row = texts.coalesce(1).mapInArrow(fit, "models binary").first()
+    return pickle.loads(row["models"]) if row else LetterModels([], 0.0, -30.0)
 
 
 def scored(docs: DataFrame, models: LetterModels, threshold: float = 0.7) -> DataFrame:
@@ -257,11 +267,6 @@ def scored(docs: DataFrame, models: LetterModels, threshold: float = 0.7) -> Dat
     return kept.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of ``docs`` with their ``toxic`` mark from ``labels``, joined by ``doc_id``."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with models that two thirds of the labelled ones taught.
 
@@ -271,6 +276,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out)
-    models = fitted(labelled_texts(docs, labels))
+    models = fitted(docs, labels)
     return scored(docs.select("doc_id", "text"), models).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -140,12 +140,12 @@ def test_toxicity_on_held_out_texts(spark, texts, empty):
     bad = [i % 4 == 0 for i in range(400)]  # the marked words are made up for the test
     marked = [t + " grolk" + rng.choice(["a", "en", "ou"]) + " zanfid " * 2 if b else t for t, b in zip(clean, bad)]
     frame = spark.createDataFrame([(i, t, int(b)) for i, (t, b) in enumerate(zip(marked, bad))], "doc_id long, text string, toxic int")
-    models = toxicity.fitted(frame.filter("doc_id < 300"))
+    models = toxicity.fitted(frame, frame.filter("doc_id < 300"))
     got = toxicity.scored(frame.filter("doc_id >= 300"), models).toPandas()
     assert (got.predicted == got.toxic).mean() > 0.95 and got.score.between(0, 1).all()
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert {r["predicted"] for r in toxicity.scored(odd, models).collect()} == {0}
-    assert toxicity.scored(odd, toxicity.fitted(frame.limit(0))).filter("predicted = 0").count() == 2
+    assert toxicity.scored(odd, toxicity.fitted(frame, frame.limit(0))).filter("predicted = 0").count() == 2
 
 
 def test_language_scores(docs, texts, empty):
