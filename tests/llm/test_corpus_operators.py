@@ -148,7 +148,7 @@ def test_toxicity_on_held_out_texts(spark, texts, empty):
     assert toxicity.scored(odd, toxicity.fitted(frame, frame.limit(0))).filter("predicted = 0").count() == 2
 
 
-def test_language_scores(docs, texts, empty):
+def test_language_scores(docs, texts, empty, monkeypatch):
     held_out = F.col("doc_id") % 7 == 2
     got = {r["doc_id"]: r for r in attention.language_scores(docs, held_out).collect()}
     words = [[w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + [None] for t in texts]
@@ -159,6 +159,10 @@ def test_language_scores(docs, texts, empty):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["n_known"] == sum(w in counts for w in ws)
         assert got[i]["n_tokens"] == len(ws) and got[i]["train_tokens"] == len(train) and got[i]["score"] <= 0
     assert attention.language_scores(empty, held_out).count() == 0
+    monkeypatch.setattr(attention, "PAIRS_EVERYWHERE", 0)
+    monkeypatch.setattr(attention, "BLOCK_SUBWORDS", 500)
+    for r in attention.language_scores(docs, held_out).collect():
+        assert r["score"] == pytest.approx(got[r["doc_id"]]["score"], rel=1e-4)
 
 
 def test_gradient_matches_differences():
@@ -201,3 +205,10 @@ def test_token_totals_follow_changes_once(spark, scratch):
     later = [(1, "revise", "b", "en", "one two three"), (3, "delete", None, None, None), (9, "delete", None, None, None)]
     assert store.apply("2", spark.createDataFrame(later, change), path)
     assert {tuple(r)[:2] + tuple(r)[3:] for r in store.totals().collect()} == {("a", None, 1, 0), ("b", "en", 1, 3)}
+
+
+def test_rare_pairs_of_subwords_count_in_a_large_corpus(spark):
+    rows = ["a b c d " * 600_000, "the quick brown fox jumps", "the quick brown fox jumps", "jumps fox brown quick the"]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in attention.language_scores(frame, F.col("doc_id") >= 2).collect()}
+    assert got[2] == pytest.approx(got[1]) and got[2] > got[3] + 3
