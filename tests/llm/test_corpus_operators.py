@@ -157,7 +157,7 @@ def test_language_scores(docs, texts, empty, monkeypatch):
     for i, ws in enumerate(words):
         base = sum(math.log10((counts.get(w, 0) + 1) / (len(train) + len(counts) + 1)) for w in ws)
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["n_known"] == sum(w in counts for w in ws)
-        assert got[i]["n_tokens"] == len(ws) and got[i]["train_tokens"] == len(train) and got[i]["score"] <= 0
+        assert got[i]["n_tokens"] == len(ws) and got[i]["train_tokens"] == len(train) and got[i]["score"] < 0
     assert attention.language_scores(empty, held_out).count() == 0
     monkeypatch.setattr(attention, "PAIRS_EVERYWHERE", 0)
     monkeypatch.setattr(attention, "BLOCK_SUBWORDS", 500)
