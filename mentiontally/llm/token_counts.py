@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiontally.llm.storage import documents
+from mentiontally.llm.storage import documents, stored
 from mentiontally.llm.text import default_tokenizer, word_tokenizer
 from mentiontally.session import new_run_dir, ship_package
 
@@ -69,16 +69,29 @@ class TokenTotals:
         ``change`` is insert, revise or delete. A revised document may move
         to another source or language. Deletes and revisions of an unknown
         or null id take nothing back.
+
+        A column ``position`` gives the order of a document's changes within
+        the batch, and the totals are those of applying them one by one.
+        Without it, inserts come first, and a revision outdoes a delete.
         """
         if batch in self._commits():
             return False
-        changes = changes.withColumn("doc_id", F.col("doc_id").cast("string"))
+        if "position" not in changes.columns:
+            changes = changes.withColumn("position", F.lit(0))
+        text = F.when(F.col("change") != "delete", F.col("text")).alias("text")
+        changes = changes.select(F.col("doc_id").cast("string").alias("doc_id"), "change", "position", "source", "lang", text)
         name = os.path.splitext(os.path.basename(tokenizer_path))[0]
-        added = with_token_counts(changes.filter("change != 'delete'").select("doc_id", "source", "lang", "text"),
-                                  tokenizer_path)
-        added = added.withColumn("tokenizer", F.lit(name)).withColumn("n_docs", F.lit(1).cast("bigint"))
-        gone = changes.filter("change != 'insert'").select("doc_id")
-        taken = (self._read("entries", _ENTRIES).join(gone, "doc_id", "left_semi").groupBy("doc_id", *_GROUP)
+        adds = (F.col("change") == "insert") | (F.col("doc_id").isNull() & (F.col("change") == "revise"))
+        # Only the last revision or delete of a document matters, and inserts after it.
+        last = stored(with_token_counts(changes.filter(~adds & F.col("doc_id").isNotNull()), tokenizer_path)
+                      .groupBy("doc_id").agg(F.max(F.struct("position", "change", "source", "lang", "n_tokens")).alias("last")),
+                      "token-totals")
+        inserted = (with_token_counts(changes.filter(adds), tokenizer_path).join(last, "doc_id", "left")
+                    .filter(F.col("last").isNull() | (F.col("position") > F.col("last.position"))))
+        revised = last.filter("last.change = 'revise'").select("doc_id", "last.source", "last.lang", "last.n_tokens")
+        added = (inserted.select(*revised.columns).unionByName(revised)
+                 .withColumn("tokenizer", F.lit(name)).withColumn("n_docs", F.lit(1).cast("bigint")))
+        taken = (self._read("entries", _ENTRIES).join(last, "doc_id", "left_semi").groupBy("doc_id", *_GROUP)
                  .agg(*[(-F.sum(c)).alias(c) for c in ("n_docs", "n_tokens")]).filter("n_docs != 0 or n_tokens != 0"))
         part = uuid.uuid4().hex
         added.unionByName(taken).write.parquet(f"{self.folder}/entries/{part}")
@@ -98,7 +111,25 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all documents as the first batch of a new store and return its totals."""
-    store = TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    store.apply("load", documents(spark, tables_dir).withColumn("change", F.lit("insert")), default_tokenizer())
+    """Totals of all documents, some of which only reach their present text by later changes.
+
+    One document in 16 is first loaded as a draft with half its text. The
+    second batch revises each draft twice, and the third deletes it and
+    inserts the document as it stands.
+    """
+    docs, store = documents(spark, tables_dir), TokenTotals(spark, new_run_dir(spark, "token-totals"))
+    drafted = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(16)) == 3, F.lit(False))
+    half = F.substring("text", F.lit(1), F.length("text") / 2)
+
+    def changes(*steps):
+        each = [F.struct(F.lit(i).alias("position"), F.lit(change).alias("change"), text.alias("text"))
+                for i, (change, text) in enumerate(steps)]
+        return docs.filter(drafted).select("doc_id", "source", "lang", F.explode(F.array(*each)).alias("c")).select(
+            "doc_id", "source", "lang", "c.*")
+
+    load = docs.withColumn("text", F.when(drafted, half).otherwise(F.col("text"))).withColumn("change", F.lit("insert"))
+    text, none = F.col("text"), F.lit(None).cast("string")
+    for name, batch in (("load", load), ("revisions", changes(("revise", F.upper(half)), ("revise", text))),
+                        ("replacements", changes(("delete", none), ("insert", text)))):
+        store.apply(name, batch, default_tokenizer())
     return store.totals()

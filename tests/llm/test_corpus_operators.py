@@ -212,3 +212,26 @@ def test_rare_pairs_of_subwords_count_in_a_large_corpus(spark):
     frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r["doc_id"]: r["score"] for r in attention.language_scores(frame, F.col("doc_id") >= 2).collect()}
     assert got[2] == pytest.approx(got[1]) and got[2] > got[3] + 3
+
+
+def test_token_totals_follow_several_changes_of_a_document_in_one_batch(spark, scratch):
+    path = text.default_tokenizer()
+    change = "doc_id long, position int, change string, source string, lang string, text string"
+    store = token_counts.TokenTotals(spark, scratch)
+    rows = [(1, 1, "insert", "a", "en", "x"), (1, 2, "delete", None, None, None), (2, 1, "insert", "a", "en", "x"),
+            (2, 3, "revise", "b", "en", "one two three"), (2, 2, "revise", "a", "en", "x"), (3, 1, "insert", "c", "en", "x")]
+    assert store.apply("1", spark.createDataFrame(rows, change), path)
+    totals = lambda: {(r["source"], r["n_docs"], r["n_tokens"]) for r in store.totals().collect()}
+    assert totals() == {("b", 1, 3), ("c", 1, 1)}
+    rows = [(3, 1, "delete", None, None, None), (3, 2, "insert", "d", "en", "one two"), (2, 1, "revise", "b", "en", "x"),
+            (2, 2, "delete", None, None, None)]
+    assert store.apply("2", spark.createDataFrame(rows, change), path)
+    assert totals() == {("d", 1, 2)}
+
+
+def test_corpus_token_totals_equal_a_plain_count(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    plain = token_counts.with_token_counts(docs.select("source", "lang", "text"), text.default_tokenizer())
+    want = {tuple(r) for r in plain.groupBy("source", "lang").agg(F.count("*"), F.sum("n_tokens")).collect()}
+    got = token_counts.corpus_token_totals(spark, tables_dir).select("source", "lang", "n_docs", "n_tokens").collect()
+    assert {tuple(r) for r in got} == want
