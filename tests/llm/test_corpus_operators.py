@@ -116,6 +116,19 @@ def test_recurring_lines_stay_once(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_short_and_long_lines_recur_by_their_own_measure(spark):
+    passage = "a passage of many words that two of the documents have in common"
+    rows = [f"And w{chr(97 + i % 26)}{chr(97 + i // 26)} goes on\nRead more\n" + ("And" if i % 2 else "own")
+            for i in range(60)]
+    rows[5] += "\n" + passage
+    rows[9] += "\n" + passage
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_templates.without_recurring_lines(frame).collect()}
+    assert [i for i in got if "Read more" in got[i]] == [0]
+    assert [i for i in got if passage in got[i]] == [5]
+    assert sum("And" in lines for lines in got.values()) == 30  # a common word, alone by chance
+
+
 def test_repeats_equal_brute_force(spark, docs, texts, empty):
     odd = ["ab" * 90, "x" + "ab" * 70, "é" * 60 + "z" * 130, None, "é" * 60]
     rows = [*texts, *odd]
