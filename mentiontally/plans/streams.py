@@ -8,8 +8,10 @@ Command line, with the pipeline arguments of the original service (job
 name, input topic, consumer group, output topic, broker) plus a root folder::
 
     spark-submit --py-files mentiontally.zip mentiontally/plans/streams.py \\
-        publish|totals JOB INPUT_TOPIC CONSUMER_GROUP OUTPUT_TOPIC BROKER \\
+        publish|totals|live|watch JOB INPUT_TOPIC CONSUMER_GROUP OUTPUT_TOPIC BROKER \\
         --tables TABLES_DIR --root ROOT
+
+``live`` also answers the lookups of ``--request-topic``; ``watch`` follows the totals of each ``--place``.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from mentiontally.operators.counts import location_counts as count_locations
 from mentiontally.operators.gazetteer import load_terms_from_table
 from mentiontally.operators.mentions import tagged_messages
 from mentiontally.sources.tables import read_table
+from mentiontally.streaming import live
 from mentiontally.streaming import pipelines as P
 from mentiontally.streaming import tables as TB
 from mentiontally.streaming.source import read_lookup_stream, read_text_stream
@@ -136,7 +139,7 @@ def watch_places(spark: SparkSession, landing: Landing | str, tables_dir: str, r
     """Running totals of the watched places, re-emitted on a fixed trigger."""
     terms = load_terms_from_table(spark, tables_dir)
     P.watch_places(_stream(spark, landing), terms, read_table(spark, tables_dir, "watchlist"),
-                   _config("watch_places", root, tag_partitions), every=every)
+                   _config("watch_places", root, tag_partitions), {"processingTime": every})
     return P.latest_watched(spark, root)
 
 
@@ -147,6 +150,14 @@ def answer_lookups(spark: SparkSession, lookup_landing: str, totals_root: str, r
     return P.read_replies(spark, root)
 
 
+def serve_live_lookups(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
+                       request_topic: str = "lookups", tag_partitions: int | None = None) -> DataFrame:
+    """Replies to the requests of a topic that holds texts and requests, given while counting goes on."""
+    terms = load_terms_from_table(spark, tables_dir)
+    live.serve_lookups(_stream(spark, landing), terms, _config("serve_live_lookups", root, tag_partitions), request_topic)
+    return P.read_replies(spark, root)
+
+
 def watermarked_hourly_counts(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                               lateness: str = "1 hour", tag_partitions: int | None = None) -> DataFrame:
     """Hourly LOCATION counts of record time, records later than ``lateness`` dropped."""
@@ -174,10 +185,13 @@ def count_consistency_audit(spark: SparkSession, landing: Landing | str, tables_
                              & (F.col("total") == F.col("recount")))
 
 
-def main(argv: list[str] | None = None) -> None:
-    """Command line: run the publishing or the totals stream against Kafka."""
+def main(argv: list[str] | None = None, spark: SparkSession | None = None, stream: DataFrame | None = None, **run) -> None:
+    """Command line: run a stream against Kafka until it is stopped.
+
+    Callers may pass a session, a stream in place of the input topics, and how long to run (see ``run_query``).
+    """
     parser = argparse.ArgumentParser(description="Run a location-count stream.")
-    parser.add_argument("pipeline", choices=["publish", "totals"])
+    parser.add_argument("pipeline", choices=["publish", "totals", "live", "watch"])
     parser.add_argument("job_name")
     parser.add_argument("input_topic")
     parser.add_argument("consumer_group")
@@ -185,22 +199,40 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("broker")
     parser.add_argument("--tables", required=True, help="folder holding gazetteer.parquet")
     parser.add_argument("--root", required=True, help="shared folder for tables and checkpoint")
+    parser.add_argument("--request-topic", help="live: topic whose records each name a place to look up")
+    parser.add_argument("--reply-topic", help="live: topic for replies, which are also kept under the root folder")
+    parser.add_argument("--place", action="append", default=[], help="watch: a place to follow; may be repeated")
+    parser.add_argument("--legacy-format", action="store_true", help="publish the original producer's message text")
+    parser.add_argument("--dedup-watermark", help="publish, totals, watch: forget record ids this much later, for example '3 days'")
     parser.add_argument("--max-offsets-per-trigger", default=None)
     args = parser.parse_args(argv)
-
-    from mentiontally.session import build_session
-
-    spark = build_session(args.job_name)
-    kafka = {"kafka.bootstrap.servers": args.broker, "subscribe": args.input_topic,
-             "groupIdPrefix": args.consumer_group, "startingOffsets": "earliest"}
-    if args.max_offsets_per_trigger:
-        kafka["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
-    stream = read_text_stream(spark, kafka_options=kafka)
+    if args.pipeline == "live" and not args.request_topic:
+        parser.error("live needs --request-topic")
+    if args.pipeline == "watch" and not args.place:
+        parser.error("watch needs at least one --place")
+
+    if spark is None:
+        from mentiontally.session import build_session
+
+        spark = build_session(args.job_name)
+    if stream is None:
+        topics = [args.input_topic, args.request_topic] if args.pipeline == "live" else [args.input_topic]
+        kafka = {"kafka.bootstrap.servers": args.broker, "subscribe": ",".join(topics),
+                 "groupIdPrefix": args.consumer_group, "startingOffsets": "earliest"}
+        if args.max_offsets_per_trigger:
+            kafka["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
+        stream = read_text_stream(spark, kafka_options=kafka)
     terms = load_terms_from_table(spark, args.tables)
-    cfg = P.PipelineConfig(args.job_name, args.root, output_topic=args.output_topic,
-                           broker=args.broker, merge_every=100)
-    P.publish_location_counts(stream, terms, cfg, keep_totals=args.pipeline == "totals",
-                              trigger={"processingTime": "5 seconds"}, forever=True)
+    cfg = P.PipelineConfig(args.job_name, args.root, output_topic=args.output_topic, broker=args.broker, merge_every=100,
+                           legacy_format=args.legacy_format, dedup_watermark=args.dedup_watermark)
+    run = run or {"trigger": {"processingTime": "5 seconds"}, "forever": True}
+    if args.pipeline == "live":
+        live.serve_lookups(stream, terms, cfg, args.request_topic, args.reply_topic, **run)
+    elif args.pipeline == "watch":
+        places = spark.createDataFrame([(place,) for place in args.place], "place string")
+        P.watch_places(stream, terms, places, cfg, **run)
+    else:
+        P.publish_location_counts(stream, terms, cfg, keep_totals=args.pipeline == "totals", **run)
 
 
 if __name__ == "__main__":

@@ -86,7 +86,7 @@ def _tagged(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> DataFram
     return tagged_stream(stream, terms, watermark=cfg.dedup_watermark, spread=cfg.tag_partitions)
 
 
-def _run(writer, trigger: dict | None = None, stop_after_batches: int | None = None,
+def run_query(writer, trigger: dict | None = None, stop_after_batches: int | None = None,
          forever: bool = False) -> StreamingQuery:
     """Start a query and wait: until the input is consumed, until
     ``stop_after_batches`` batches have run (then stop it, possibly mid-batch),
@@ -130,7 +130,7 @@ def kafka_frame(counts: DataFrame, job_name: str, batch_id: int, legacy: bool =
     return keyed_messages(counts, legacy=legacy).withColumn("headers", headers)
 
 
-def _publish(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
+def publish_counts(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> None:
     """Write one batch's keyed messages to the output topic or folder."""
     if cfg.output_topic and cfg.broker:
         (kafka_frame(counts, cfg.job_name, batch_id, cfg.legacy_format).write.format("kafka")
@@ -165,7 +165,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
         counts = location_counts(batch).repartition(files).persist()
         if keep_totals:
             TB.write_batch(counts, f"{cfg.root}/deltas", batch_id)
-        _publish(counts, cfg, batch_id)
+        publish_counts(counts, cfg, batch_id)
         TB.commit_batch(spark, cfg.root, batch_id)
         done[0] = batch_id
         counts.unpersist()
@@ -174,7 +174,7 @@ def publish_location_counts(stream: DataFrame, terms: TermList, cfg: PipelineCon
 
     writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer, trigger, stop_after_batches, forever)
+    return run_query(writer, trigger, stop_after_batches, forever)
 
 
 def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> StreamingQuery:
@@ -191,7 +191,7 @@ def stream_batch_counts(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
 
     writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def capture_stream(stream: DataFrame, cfg: PipelineConfig) -> StreamingQuery:
@@ -208,7 +208,7 @@ def capture_stream(stream: DataFrame, cfg: PipelineConfig) -> StreamingQuery:
 
     writer = (stream.writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> StreamingQuery:
@@ -235,7 +235,7 @@ def stream_entity_spans(stream: DataFrame, terms: TermList, cfg: PipelineConfig)
 
     writer = (_tagged(stream, terms, cfg).writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def stream_running_totals(stream: DataFrame, terms: TermList, cfg: PipelineConfig) -> StreamingQuery:
@@ -252,7 +252,7 @@ def stream_running_totals(stream: DataFrame, terms: TermList, cfg: PipelineConfi
 
     writer = (totals.writeStream.queryName(cfg.job_name).outputMode("update")
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def latest_running_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -262,8 +262,8 @@ def latest_running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg: PipelineConfig,
-                 every: str = "5 seconds", max_watched: int = 100_000) -> StreamingQuery:
-    """Re-emit the running totals of watched places on a fixed trigger.
+                 trigger: dict | None = None, forever: bool = False, max_watched: int = 100_000) -> StreamingQuery:
+    """Re-emit the running totals of watched places on a fixed trigger, every 5 seconds unless another is given.
 
     Watched places are taken exactly as listed. The list is counted first
     and broadcast only within ``max_watched`` rows.
@@ -280,7 +280,7 @@ def watch_places(stream: DataFrame, terms: TermList, watchlist: DataFrame, cfg:
 
     writer = (totals.writeStream.queryName(cfg.job_name).outputMode("complete")
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer, trigger={"processingTime": every})
+    return run_query(writer, trigger or {"processingTime": "5 seconds"}, forever=forever)
 
 
 def latest_watched(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +316,7 @@ def answer_lookups(requests: DataFrame, totals_root: str, cfg: PipelineConfig,
 
     writer = (source.writeStream.queryName(cfg.job_name)
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def read_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +344,7 @@ def watermarked_hourly_counts(stream: DataFrame, terms: TermList, cfg: PipelineC
 
     writer = (counts.writeStream.queryName(cfg.job_name).outputMode("update")
               .option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch))
-    return _run(writer)
+    return run_query(writer)
 
 
 def latest_window_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -183,18 +183,18 @@ def test_totals_do_not_depend_on_batching(spark, terms, scratch, cut):
 def test_failure_between_deltas_and_publish_is_redone_once(spark, terms, scratch, monkeypatch):
     landing = land(spark, f"{scratch}/in")
     cfg = P.PipelineConfig("crash", f"{scratch}/out")
-    real_publish = P._publish
+    real_publish = P.publish_counts
 
     def failing(counts, config, batch_id):
         if batch_id == 1:
             raise RuntimeError("made-up failure after the deltas were written")
         real_publish(counts, config, batch_id)
 
-    monkeypatch.setattr(P, "_publish", failing)
+    monkeypatch.setattr(P, "publish_counts", failing)
     with pytest.raises(Exception):
         P.publish_location_counts(read_text_stream(spark, landing), terms, cfg, keep_totals=True)
     assert TB.last_committed(spark, cfg.root) == 0
-    monkeypatch.setattr(P, "_publish", real_publish)
+    monkeypatch.setattr(P, "publish_counts", real_publish)
     P.publish_location_counts(read_text_stream(spark, landing), terms, cfg, keep_totals=True)
     assert {r["place"]: r["total"] for r in TB.read_totals(spark, cfg.root).collect()} == TOTALS
     published = spark.read.parquet(f"{cfg.root}/published").collect()
