@@ -6,11 +6,9 @@ by L-BFGS. Decoding picks the most likely label sequence per text with the
 Viterbi algorithm. Unlike the term list, it can find names it never saw,
 from their shape, affixes, clusters and neighbours.
 
-Training and tagging build features with one function, ``token_feature_lists``,
-run per sequence or per text inside ``mapInArrow``, so the two cannot drift
-apart; ``sequence_features`` computes the same features with Spark
-expressions for the feature tables, and tests hold the two equal. The saved
-model is a
+``sequence_features`` builds the features of labelled tokens with Spark expressions, for
+training and for tagging sequences of any length. Messages are tagged where they lie, with
+the same features built by ``token_feature_lists``; tests hold the two equal. The saved model is a
 table (feature, label, weight); the bias is the feature ``BIAS`` and the
 previous label the features ``PL=<label>`` (``PL=START`` at a sequence
 start). Runs of one non-O label become a span.
@@ -28,6 +26,7 @@ from pyspark.sql import types as T
 
 from mentiontally.functions.text import prefixes, starts_capitalised, suffixes, word_shape
 from mentiontally.operators import features as X
+from mentiontally.operators.sequences import Chain, best_labels, link_weights, token_weights
 from mentiontally.session import ship_package
 
 LABELS = ("O", "PERSON", "LOCATION", "ORGANIZATION")
@@ -97,54 +96,15 @@ def sequence_features(tokens: DataFrame, spellings: DataFrame, lexicon: DataFram
     return both.select("seq_id", F.col("pos").cast("int"), feats.alias("features"))
 
 
-def sequence_feature_rows(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
-                          with_labels: bool = False) -> DataFrame:
-    """(seq_id, pos, features) built by ``token_feature_lists`` per sequence.
+def training_rows(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(label, features) of the tokens that have one of ``LABELS``.
 
-    Only (pos, token) pairs are gathered per sequence; the spelling map and
-    lexicon are broadcast after a size check. With ``with_labels`` the rows
-    also carry ``label`` and the previous gold label as the ``PL=`` feature
-    (``PL=START`` first), which is what training needs.
+    The previous token's label is the feature ``PL=`` (``PL=START`` first).
     """
-    spark = tokens.sparkSession
-    ship_package(spark)
-    sc = spark.sparkContext
-    spell = sc.broadcast(_small_map(X.spelling_map(spellings), "variant", "word", MAX_LOOKUP_ROWS))
-    clusters = sc.broadcast(_small_map(X.word_clusters(lexicon), "word", "cluster", MAX_LOOKUP_ROWS))
-    parts = ["pos", "token"] + (["label"] if with_labels else [])
-    grouped = (tokens.groupBy("seq_id")
-               .agg(F.array_sort(F.collect_list(F.struct(*parts))).alias("toks")))
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        sp, cl = spell.value, clusters.value
-        for batch in batches:
-            out_seq, out_pos, out_feat, out_lab = [], [], [], []
-            for sid, items in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                feats = token_feature_lists([it["token"] for it in items], sp, cl)
-                prev = START
-                for it, f in zip(items, feats):
-                    out_seq.append(sid)
-                    out_pos.append(it["pos"])
-                    if with_labels:
-                        f = f + [f"PL={prev}"]
-                        prev = it["label"]
-                        out_lab.append(it["label"])
-                    out_feat.append(f)
-            cols = [pa.array(out_seq, pa.int64()), pa.array(out_pos, pa.int32()),
-                    pa.array(out_feat, pa.list_(pa.string()))]
-            names = ["seq_id", "pos", "features"]
-            if with_labels:
-                cols.append(pa.array(out_lab, pa.string()))
-                names.append("label")
-            yield pa.RecordBatch.from_arrays(cols, names=names)
-
-    fields = [T.StructField("seq_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-              T.StructField("features", T.ArrayType(T.StringType()))]
-    if with_labels:
-        fields.append(T.StructField("label", T.StringType()))
-    return grouped.select("seq_id", "toks").mapInArrow(run, T.StructType(fields))
+    before = tokens.select("seq_id", (F.col("pos") + 1).alias("pos"), F.col("label").alias("prev"))
+    known = tokens.where(F.col("label").isin(*LABELS)).select("seq_id", "pos", "label").join(before, ["seq_id", "pos"], "left")
+    return sequence_features(tokens, spellings, lexicon).join(known, ["seq_id", "pos"]).select(
+        "label", F.concat("features", F.array(F.concat(F.lit("PL="), F.coalesce("prev", F.lit(START))))).alias("features"))
 
 
 @dataclass
@@ -165,14 +125,13 @@ def train_tagger(tokens: DataFrame, spellings: DataFrame, lexicon: DataFrame,
                  max_iter: int = 25, reg: float = 1e-4, min_df: float = 1.0) -> TaggerModel:
     """Fit the model on labelled tokens (seq_id, pos, token, label).
 
-    Labels outside the four classes are dropped. Every feature that
+    Labels outside the four classes are not learned. Every feature that
     occurs in ``min_df`` rows or more is kept.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer
 
-    labelled = tokens.where(F.col("label").isin(*LABELS)).select("seq_id", "pos", "token", "label")
-    rows = (sequence_feature_rows(labelled, spellings, lexicon, with_labels=True)
+    rows = (training_rows(tokens, spellings, lexicon)
             .select("features",
                     F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("label"))
                     .cast("double").alias("y")))
@@ -307,47 +266,16 @@ def label_runs(labels: list[str]) -> list[tuple[str, int, int]]:
     return runs
 
 
-def decode(tokens: DataFrame, model: TaggerModel, spellings: DataFrame, lexicon: DataFrame,
-           max_features: int = MAX_MODEL_FEATURES) -> DataFrame:
+def decode(tokens: DataFrame, model: TaggerModel, spellings: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(seq_id, pos, predicted) for labelled-corpus tokens (seq_id, pos, token).
 
-    Only the tokens are gathered per sequence; features and the Viterbi
-    path are computed inside ``mapInArrow`` with the broadcast weights,
-    spelling map and lexicon, the same way messages are tagged.
+    Features and weights are joined, so the model may be of any size, and
+    long sequences are decoded in pieces.
     """
-    spark = tokens.sparkSession
-    ship_package(spark)
-    sc = spark.sparkContext
-    weights = sc.broadcast(_weights_for_broadcast(model, max_features))
-    spell = sc.broadcast(_small_map(X.spelling_map(spellings), "variant", "word", MAX_LOOKUP_ROWS))
-    clusters = sc.broadcast(_small_map(X.word_clusters(lexicon), "word", "cluster", MAX_LOOKUP_ROWS))
-    token = uuid.uuid4().hex
-    grouped = (tokens.groupBy("seq_id")
-               .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("toks")))
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        decoder = _decoder(weights, token)
-        sp, cl = spell.value, clusters.value
-        for batch in batches:
-            seq_ids = batch.column(0).to_pylist()
-            toks = batch.column(1).to_pylist()
-            out_seq, out_pos, out_lab = [], [], []
-            for sid, items in zip(seq_ids, toks):
-                words = [it["token"] for it in items]
-                labels = decoder.viterbi(token_feature_lists(words, sp, cl))
-                for it, lab in zip(items, labels):
-                    out_seq.append(sid)
-                    out_pos.append(it["pos"])
-                    out_lab.append(lab)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_seq, pa.int64()), pa.array(out_pos, pa.int32()), pa.array(out_lab, pa.string())],
-                names=["seq_id", "pos", "predicted"])
-
-    schema = T.StructType([T.StructField("seq_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-                           T.StructField("predicted", T.StringType())])
-    return grouped.select("seq_id", "toks").mapInArrow(run, schema)
+    labels = list(LABELS)
+    scores = token_weights(sequence_features(tokens, spellings, lexicon), model.weights, labels)
+    links, start = link_weights(model.weights, labels, START)
+    return best_labels(scores, labels, Chain(links, start, normalised=True))
 
 
 def _shape(word: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mentiontally.operators import features as X
+from mentiontally.operators import sequences as SQ
 from mentiontally.operators import trained as TR
 from mentiontally.operators.gazetteer import TermList, load_terms_from_table
 from mentiontally.operators.mentions import message_texts
@@ -56,6 +58,22 @@ def train_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_held_out(spark, tables_dir, model).select("seq_id", "pos", "token", "predicted")
 
 
+def tag_with_observed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag the held-out files with the caller's saved tagger, allowing only neighbouring labels seen together in the training files.
+
+    A sequence that no allowed labelling fits gets null labels.
+    """
+    labels = list(TR.LABELS)
+    weights = read_table(spark, tables_dir, "model_weights")
+    held = corpus_split(spark, tables_dir, "test")
+    featured = X.token_features(X.normalize_tokens(held, read_table(spark, tables_dir, "spellings")))
+    scores = SQ.token_weights(X.feature_strings(featured, X.context_features(featured)), weights, labels)
+    links, start = SQ.link_weights(weights, labels)
+    allowed = SQ.observed_links(X.label_transitions(corpus_split(spark, tables_dir, "train")), labels)
+    predicted = SQ.best_labels(scores, labels, SQ.Chain(links + allowed, start))
+    return held.join(predicted, ["seq_id", "pos"]).select("seq_id", "pos", "token", "predicted")
+
+
 def _score(predictions: DataFrame) -> DataFrame:
     # Spans are built twice from the decoded tokens; decode once.
     predictions = predictions.persist()

@@ -165,10 +165,29 @@ def test_row_local_tagging_finds_held_out_spans(spark, tables_dir, model_and_pre
     assert total > 0 and agree == total
 
 
-def test_training_feature_rows_equal_spark_features(spark, tables_dir):
-    held = TP.corpus_split(spark, tables_dir, "test")
+def test_training_rows_keep_neighbours_with_other_labels(spark, tables_dir):
+    """Made-up tokens; the middle one has a label that is not learned but still shapes its neighbours' features."""
+    tokens = spark.createDataFrame([(1, 0, "Mr", "O"), (1, 1, "X", "TITLE"), (1, 2, "Harlow", "PERSON")],
+                                   "seq_id long, pos int, token string, label string")
     spell, lex = read_table(spark, tables_dir, "spellings"), read_table(spark, tables_dir, "word_clusters")
-    a = {(r["seq_id"], r["pos"]): sorted(r["features"]) for r in TR.sequence_features(held, spell, lex).collect()}
-    b = {(r["seq_id"], r["pos"]): sorted(r["features"])
-         for r in TR.sequence_feature_rows(held, spell, lex).collect()}
-    assert a and a == b
+    found = {r["label"]: r["features"] for r in TR.training_rows(tokens, spell, lex).collect()}
+    assert set(found) == {"O", "PERSON"}
+    assert {"NW=X", "PL=START"} <= set(found["O"]) and {"PW=X", "PL=TITLE"} <= set(found["PERSON"])
+
+
+def test_decoding_in_pieces_equals_decoding_whole_texts(spark, tables_dir):
+    """The model's labels for a sequence are those that tagging its tokens in one row gives."""
+    held = TP.corpus_split(spark, tables_dir, "test").persist()
+    spell, lex = read_table(spark, tables_dir, "spellings"), read_table(spark, tables_dir, "word_clusters")
+    model = TR.TaggerModel(read_table(spark, tables_dir, "model_weights").where("not isnan(weight)").groupBy("feature", "label").agg({"weight": "max"})
+                           .toDF("feature", "label", "weight"))
+    decoder = TR.Decoder(TR._weights_for_broadcast(model, 1_000_000))
+    spellings = {r["variant"]: r["word"] for r in TR.X.spelling_map(spell).collect()}
+    clusters = {r["word"]: r["cluster"] for r in TR.X.word_clusters(lex).collect()}
+    sequences = {}
+    for r in held.orderBy("pos").collect():
+        sequences.setdefault(r["seq_id"], []).append(r["token"])
+    expected = {(i, pos): label for i, words in sequences.items()
+                for pos, label in enumerate(decoder.viterbi(TR.token_feature_lists(words, spellings, clusters)))}
+    found = {(r["seq_id"], r["pos"]): r["predicted"] for r in TR.decode(held, model, spell, lex).collect()}
+    assert found == expected and len(set(found.values())) > 1
