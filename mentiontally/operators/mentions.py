@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mentiontally.functions.text import span_slices
 from mentiontally.operators.gazetteer import TermList
-from mentiontally.operators.tagging import mentions_of_class, spans_of_class, spread_for_tagging, tag_entities
+from mentiontally.operators.tagging import SPANS_TYPE, mentions_of_class, spans_of_class, spread_for_tagging, tag_entities
+from mentiontally.operators.term_index import spans_by_join
 from mentiontally.sources.messages import decoded_text
 
 
@@ -40,8 +41,14 @@ def tagged_messages(messages: DataFrame, terms: TermList,
                     keep: tuple[str, ...] = ("feed", "record_ts"), fail_when=None) -> DataFrame:
     """One row per distinct msg_id with a non-empty body: (msg_id, *keep, spans, tag_error).
 
-    A record the tagger refused has null ``spans`` and its error text.
+    A record the tagger refused has null ``spans`` and its error text. A term list too long
+    for one broadcast is joined with slices of the texts instead.
     """
+    if terms.pieces > 1 and fail_when is None:
+        texts = message_texts(messages, keep)
+        found = spans_by_join(texts, terms.terms)
+        return texts.drop("text").distinct().join(found, "msg_id", "left").select(
+            "msg_id", *keep, F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans"), F.lit(None).cast("string").alias("tag_error"))
     tagged = tag_texts(message_texts(messages, keep), terms, fail_when)
     return tagged.drop("text").distinct()
 

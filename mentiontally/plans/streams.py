@@ -26,7 +26,7 @@ from mentiontally.operators.counts import location_counts as count_locations
 from mentiontally.operators.gazetteer import load_terms_from_table
 from mentiontally.operators.mentions import tagged_messages
 from mentiontally.sources.tables import read_table
-from mentiontally.streaming import live
+from mentiontally.streaming import consumer, live
 from mentiontally.streaming import pipelines as P
 from mentiontally.streaming import tables as TB
 from mentiontally.streaming.source import read_lookup_stream, read_text_stream
@@ -158,6 +158,14 @@ def serve_live_lookups(spark: SparkSession, landing: Landing | str, tables_dir:
     return P.read_replies(spark, root)
 
 
+def apply_published_counts(spark: SparkSession, published: str, root: str, files_per_batch: int = 3,
+                           stop_after_batches: int | None = None) -> DataFrame:
+    """``place, total`` of a consumer that reads the published counts of a folder."""
+    consumer.apply_published_counts(consumer.read_published(spark, published, files_per_batch=files_per_batch),
+                                    P.PipelineConfig("apply_published_counts", root), stop_after_batches=stop_after_batches)
+    return TB.read_totals(spark, root)
+
+
 def watermarked_hourly_counts(spark: SparkSession, landing: Landing | str, tables_dir: str, root: str,
                               lateness: str = "1 hour", tag_partitions: int | None = None) -> DataFrame:
     """Hourly LOCATION counts of record time, records later than ``lateness`` dropped."""

@@ -137,7 +137,8 @@ def publish_counts(counts: DataFrame, cfg: PipelineConfig, batch_id: int) -> Non
          .option("kafka.bootstrap.servers", cfg.broker).option("topic", cfg.output_topic)
          .option("kafka.acks", "1").options(**cfg.kafka_options).save())
     else:
-        TB.write_batch(keyed_messages(counts, legacy=cfg.legacy_format), f"{cfg.root}/published", batch_id)
+        TB.write_batch(keyed_messages(counts, legacy=cfg.legacy_format).withColumn("job", F.lit(cfg.job_name)),
+                       f"{cfg.root}/published", batch_id)
 
 
 def _output_files(terms: TermList) -> int:

@@ -4,12 +4,19 @@ import datetime
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from unittest import mock
+
+import pytest
 
 from helpers import brute_location_counts, brute_spans, read_rows, usable_terms
 from mentiontally.operators import counts as C
 from mentiontally.operators.candidates import unlisted_names
 from mentiontally.plans import batch as B
 from mentiontally.plans import corpus as K
+from mentiontally.plans import corrections as R
+from mentiontally.sources.tables import read_table
+from mentiontally.streaming import tables as TB
+from mentiontally.streaming.pipelines import PipelineConfig
 
 
 def test_unlisted_names_by_hand():
@@ -49,17 +56,33 @@ def test_term_candidates_match_plain_python(spark, odd_dir):
 
 
 def test_corrections_lead_from_old_totals_to_a_recount(spark, odd_dir, scratch):
-    rows = [tuple(r) for r in B.correct_totals_for_new_terms(spark, odd_dir, out_dir=scratch).collect()]
-    want = dict(brute_location_counts(odd_dir))
-    read = lambda name: {r["place"]: r["total"] for r in spark.read.parquet(f"{scratch}/{name}").collect()}
-    assert read("totals") == want
-    before = read("totals_before")
+    """Corrections equal a full recount, read few messages, and reach a consumer once, also after a run that was cut short."""
+    messages, gazetteer = read_table(spark, odd_dir, "messages"), read_table(spark, odd_dir, "gazetteer")
+    cfg = PipelineConfig("corrections", scratch)
+    totals = lambda: {r["place"]: r["total"] for r in R.stored_totals(spark, scratch).collect()}
+    R.store_totals(spark, messages, gazetteer.where("added_ts < timestamp'2026-01-01 00:00:00Z'"), scratch)
+    before, want = totals(), dict(brute_location_counts(odd_dir))
+    with mock.patch.object(TB, "commit_batch", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        R.correct_totals(spark, messages, gazetteer, cfg)
+    assert totals() == before
+    rows = [tuple(r) for r in R.correct_totals(spark, messages, gazetteer, cfg).collect()]
+    assert rows and totals() == want
     assert sorted(rows) == sorted((p, before.get(p, 0), want.get(p, 0), want.get(p, 0) - before.get(p, 0))
                                   for p in before.keys() | want.keys() if before.get(p, 0) != want.get(p, 0))
-    assert rows and spark.read.parquet(f"{scratch}/count_messages").count() == len(rows)
-    early = datetime.datetime(1990, 1, 1, tzinfo=datetime.timezone.utc)
-    again = B.correct_totals_for_new_terms(spark, odd_dir, out_dir=scratch, cutoff=early).collect()
-    assert {r["place"]: r["correction"] for r in again} == want == read("totals")
+    assert 0 < spark.read.parquet(f"{scratch}/reread").count() < messages.select("msg_id").distinct().count()
+    assert R.correct_totals(spark, messages, gazetteer, cfg).count() == 0 and totals() == want
+    sent = spark.read.parquet(f"{scratch}/published")
+    assert sent.count() == len(rows) and {r["batch_id"] for r in sent.collect()} == {1}
+
+
+def test_a_list_without_terms_is_corrected_to_a_full_one_and_back(spark, odd_dir, scratch):
+    messages, gazetteer = read_table(spark, odd_dir, "messages"), read_table(spark, odd_dir, "gazetteer")
+    R.store_totals(spark, messages, gazetteer.limit(0), scratch)
+    want = dict(brute_location_counts(odd_dir))
+    got = R.correct_totals(spark, messages, gazetteer, PipelineConfig("corrections", scratch)).collect()
+    assert {r["place"]: r["correction"] for r in got} == want
+    back = R.correct_totals(spark, messages, gazetteer.limit(0), PipelineConfig("corrections", scratch)).collect()
+    assert {r["place"]: -r["correction"] for r in back} == want and R.stored_totals(spark, scratch).count() == 0
 
 
 def test_trends_by_hand(spark):

@@ -76,6 +76,17 @@ def test_pieces_path_equals_single_broadcast(spark, tables_dir):
     assert a == b
 
 
+def test_long_lists_joined_with_texts_tag_like_one_automaton(spark, odd_dir):
+    from mentiontally.operators.gazetteer import load_terms_from_table
+    from mentiontally.sources.tables import read_table
+
+    messages = read_table(spark, odd_dir, "messages")
+    split = load_terms_from_table(spark, odd_dir, max_terms=400)
+    tagged = [M.tagged_messages(messages, terms).orderBy("msg_id", "feed", "record_ts").collect()
+              for terms in (load_terms_from_table(spark, odd_dir), split)]
+    assert split.pieces > 1 and tagged[0] == tagged[1] and any(r["spans"] for r in tagged[0])
+
+
 def test_empty_term_list_fails_before_start(spark):
     gaz = spark.createDataFrame([(" bad", "LOCATION"), (None, "PERSON")], "term string, label string")
     with pytest.raises(ValueError):
