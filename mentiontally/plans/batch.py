@@ -272,8 +272,7 @@ def lookup_totals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word tokens of every distinct message, with code point offsets."""
-    texts = M.message_texts(_messages(spark, tables_dir)).distinct()
-    return split_tokens(texts)
+    return split_tokens(M.message_texts(S.without_repeats(_messages(spark, tables_dir))))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

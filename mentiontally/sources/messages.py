@@ -78,3 +78,22 @@ def clean_messages(messages: DataFrame) -> DataFrame:
                     decoded_text("value").alias("text"),
                     has_invalid_bytes("value").alias("had_invalid_bytes"))
             .distinct())
+
+
+#: Most rows of repeats that are sent to every task.
+MAX_BROADCAST_REPEATS = 1_000_000
+
+
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """Rows of a table of files, each ``msg_id`` once.
+
+    Repeats are found by id and place in the files, so bodies are not shuffled, unless
+    there are more than ``MAX_BROADCAST_REPEATS`` repeats.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    ids = stored.select("msg_id", place.alias("place"))
+    first = ids.groupBy("msg_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = ids.join(first, "msg_id").where("place != first").select("place")
+    if repeats.count() <= MAX_BROADCAST_REPEATS:
+        repeats = F.broadcast(repeats)
+    return stored.withColumn("place", place).join(repeats, "place", "left_anti").drop("place")

@@ -30,6 +30,11 @@ def test_text_is_not_shuffled_after_tagging(spark, tables_dir):
     assert checked >= 2
 
 
+def test_splitting_into_tokens_does_not_shuffle_bodies(spark, tables_dir):
+    exchanges = [b for n, b in _nodes(_plan(B.token_table(spark, tables_dir))).items() if n.endswith(" Exchange")]
+    assert exchanges and not any(re.search(r"Input \[.*\b(value|text)#", b) for b in exchanges)
+
+
 def test_scan_reads_only_needed_columns_with_pushed_filter(spark, tables_dir):
     plan = _plan(B.location_counts_frame(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(value)]" in plan
