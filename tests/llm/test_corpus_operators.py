@@ -173,7 +173,7 @@ def test_language_scores(docs, texts, empty, monkeypatch):
         assert got[i]["n_tokens"] == len(ws) and got[i]["train_tokens"] == len(train) and got[i]["score"] < 0
     assert attention.language_scores(empty, held_out).count() == 0
     monkeypatch.setattr(attention, "PAIRS_EVERYWHERE", 0)
-    monkeypatch.setattr(attention, "BLOCK_SUBWORDS", 500)
+    monkeypatch.setattr(attention, "PART_BYTES", 500)
     for r in attention.language_scores(docs, held_out).collect():
         assert r["score"] == pytest.approx(got[r["doc_id"]]["score"], rel=1e-4)
 
