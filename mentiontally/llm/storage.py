@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mentiontally.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder of this run and read it back.
 
     The written table cuts the lineage: a later step that fails, or an
@@ -15,7 +15,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return spark.read.schema(df.schema).parquet(path)
 
 
