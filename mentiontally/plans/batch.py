@@ -19,6 +19,7 @@ from mentiontally.operators import lookups as L
 from mentiontally.operators import mentions as M
 from mentiontally.operators.gazetteer import (gazetteer_terms as usable_terms, load_terms_from_table,
                                               validate_gazetteer as gazetteer_problems)
+from mentiontally.operators.tagging import spread_for_tagging
 from mentiontally.operators.tokens import token_table as split_tokens
 from mentiontally.session import new_run_dir
 from mentiontally.sources import messages as S
@@ -272,7 +273,7 @@ def lookup_totals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word tokens of every distinct message, with code point offsets."""
-    return split_tokens(M.message_texts(S.without_repeats(_messages(spark, tables_dir))))
+    return split_tokens(spread_for_tagging(M.message_texts(S.without_repeats(_messages(spark, tables_dir)))))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
