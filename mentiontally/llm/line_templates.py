@@ -123,15 +123,15 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 3, min_tokens:
     recurring = exact.unionByName(
         _generalised(named, lines, exact.select("key"), min_documents, min_tokens, similarity)).unionByName(
         _short_recurring(named, lines, min_documents, min_tokens))
+    # Longer than every column of the documents, so no name can clash.
+    dropped, left = (name + "_" * max(map(len, docs.columns)) for name in ("dropped", "left"))
     drops = (lines.join(recurring, "key").filter("doc_id != first_id")
-             .groupBy("doc_id").agg(F.collect_set("key").alias("_dropped")))
-    joined = docs.drop("n_dropped").join(drops, "doc_id", "left")
-    parts = F.split("text", "\n")
-    left = F.filter(parts, lambda line: ~F.array_contains("_dropped", F.xxhash64(_line_template(line))))
-    some = F.col("_dropped").isNotNull()
-    return (joined.withColumn("_left", F.when(some, left))
-            .withColumn("n_dropped", F.when(some, F.size(parts) - F.size("_left")).otherwise(0))
-            .withColumn("text", F.when(some, F.array_join("_left", "\n")).otherwise(F.col("text")))
+             .groupBy("doc_id").agg(F.collect_set("key").alias(dropped)))
+    parts, some = F.split("text", "\n"), F.col(dropped).isNotNull()
+    stay = F.filter(parts, lambda line: ~F.array_contains(dropped, F.xxhash64(_line_template(line))))
+    return (docs.drop("n_dropped").join(drops, "doc_id", "left").withColumn(left, F.when(some, stay))
+            .withColumn("n_dropped", F.when(some, F.size(parts) - F.size(left)).otherwise(0))
+            .withColumn("text", F.when(some, F.array_join(left, "\n")).otherwise(F.col("text")))
             .select(*[c for c in docs.columns if c != "n_dropped"], "n_dropped"))
 
 

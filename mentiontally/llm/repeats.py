@@ -75,7 +75,7 @@ def _key_places(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _slices(batches):
-    """Row ranges of each batch with about ``SLICE`` bytes: ids, bytes, and where each text starts."""
+    """Row ranges of each batch with about ``SLICE`` bytes: their rows, bytes, and where each text starts."""
     for batch in batches:
         column = batch.column("text").cast(pa.large_binary()).fill_null(b"")
         ends = np.cumsum(np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1][1:]
@@ -84,7 +84,7 @@ def _slices(batches):
         for a, b in zip(cuts[:-1], cuts[1:]):
             part = column.slice(a, b - a)
             data = np.frombuffer(b"".join(part.to_pylist()), np.uint8)
-            yield batch.column("doc_id").slice(a, b - a), data, np.concatenate([[0], ends[a:b] - (ends[a - 1] if a else 0)])
+            yield batch.slice(a, b - a), data, np.concatenate([[0], ends[a:b] - (ends[a - 1] if a else 0)])
 
 
 def _stretches(data: np.ndarray, starts: np.ndarray):
@@ -109,11 +109,21 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _seen_before(batches):
-    """Runs of windows that stand earlier, from stretches sorted by key, document and start."""
-    seen, open_key = np.zeros(0, np.uint64), None
+    """Runs of windows that stand earlier, from stretches sorted by key, document, text and start.
+
+    Rows with the same id and text send the same stretches, which count once.
+    """
+    seen, open_key, last_place = np.zeros(0, np.uint64), None, None
     for whole in batches:
         for i in range(0, whole.num_rows, 8000):
             batch = whole.slice(i, 8000)
+            places = list(zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "digest", "start"))))
+            fresh = [now != before for now, before in zip(places, [last_place, *places])]
+            last_place = places[-1]
+            if not all(fresh):
+                batch = batch.filter(pa.array(fresh))
+            if not batch.num_rows:
+                continue
             pieces = batch.column("bytes").to_pylist()
             counts = np.fromiter(map(len, pieces), np.int64, len(pieces)) - WINDOW + 1
             first = np.cumsum(counts + WINDOW - 1) - (counts + WINDOW - 1)
@@ -131,12 +141,16 @@ def _seen_before(batches):
             begins = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row[at], prepend=-1) != 0))
             run = at[begins]
             start = batch.column("start").to_numpy()[row[run]] + place[run]
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row[run])), "start": pa.array(start),
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row[run])),
+                                   "digest": batch.column("digest").take(pa.array(row[run])), "start": pa.array(start),
                                    "windows": pa.array(np.diff(begins, append=len(at)))})
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, windows``: runs of window starts whose 100 bytes start earlier in the corpus."""
+    """``doc_id, digest, start, windows``: runs of window starts whose 100 bytes start earlier in the corpus.
+
+    ``digest`` is the hash of the text, which tells rows with equal ids apart.
+    """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -145,24 +159,25 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             keys, n = np.unique(_key_places(data, starts), return_counts=True)
             yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
 
-    named = docs.filter("doc_id is not null").select("doc_id", "text")
+    named = docs.filter("doc_id is not null").select("doc_id", F.xxhash64("text").alias("digest"), "text")
     twice = named.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1")
     bitmap = docs.sparkSession.sparkContext.broadcast(_filter(twice))
 
     def send(batches):
-        for ids, data, starts in _slices(batches):
+        for rows, data, starts in _slices(batches):
             keys, text, at, counts = _stretches(data, starts)
             bit = keys & np.uint64(FILTER_BITS - 1)
             use = (bitmap.value[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
             keys, text, at, counts = keys[use], text[use], at[use], counts[use]
             raw = data.tobytes()
             yield pa.record_batch({
-                "key": pa.array(keys.view(np.int64)), "doc_id": ids.take(pa.array(text)), "start": pa.array(at - starts[text]),
+                "key": pa.array(keys.view(np.int64)), "doc_id": rows.column("doc_id").take(pa.array(text)),
+                "digest": rows.column("digest").take(pa.array(text)), "start": pa.array(at - starts[text]),
                 "bytes": pa.array([raw[a:a + n + WINDOW - 1] for a, n in zip(at.tolist(), counts.tolist())], pa.binary())})
 
-    return (named.mapInArrow(send, f"key bigint, doc_id {kind}, start bigint, bytes binary")
-            .repartition("key").sortWithinPartitions("key", "doc_id", "start")
-            .mapInArrow(_seen_before, f"doc_id {kind}, start bigint, windows bigint"))
+    return (named.mapInArrow(send, f"key bigint, doc_id {kind}, digest bigint, start bigint, bytes binary")
+            .repartition("key").sortWithinPartitions("key", "doc_id", "digest", "start")
+            .mapInArrow(_seen_before, f"doc_id {kind}, digest bigint, start bigint, windows bigint"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -171,9 +186,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Every byte goes that lies in a string of 100 bytes which also starts
     earlier: in a document with a smaller id, or before in the same one.
     Matches don't cross documents. Shorter and null texts, and rows with a
-    null id, stay whole; ids must differ.
+    null id, stay whole. Different texts with one id come in the order of their
+    hashes; rows that repeat both id and text are one document and get the same result.
     """
-    runs = stored(repeated_windows(docs), "repeats").groupBy("doc_id").agg(
+    runs = stored(repeated_windows(docs), "repeats").groupBy("doc_id", "digest").agg(
         F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def cut(batches):
@@ -194,7 +210,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                                      (pa.int64(), pa.int64(), pa.int64(), pa.binary()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").join(runs, ["doc_id", "digest"], "left").mapInArrow(
         cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -103,9 +103,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group; rows with a null id stay."""
-    kept = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
+    """One row of ``docs`` for each group: the one with the smallest id, of equal ids the first.
+
+    Rows with a null id stay only where their whole group has none. Rows are told apart by their
+    place, so ``docs`` has to give the same order each time it is read, as a stored table does.
+    """
+    row = "row" + "_" * max(map(len, docs.columns))  # longer than every column, so it can't clash
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = components(fingerprints(numbered.select(place.alias("doc_id"), "text")))
+    first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
