@@ -40,7 +40,7 @@ def changed_terms(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs(old).exceptAll(pairs(new)).unionByName(pairs(new).exceptAll(pairs(old))).select("term").distinct()
 
 
-def _term_filter(terms: DataFrame) -> np.ndarray:
+def term_filter(terms: DataFrame) -> np.ndarray:
     """A bit for each place that the hash of a term falls on; its size is fixed."""
     place = F.pmod(F.col("code"), F.lit(FILTER_BITS))
     bytes_ = (terms.select(F.crc32("term").alias("code")).groupBy((place / 8).cast("int").alias("at"))
@@ -60,7 +60,7 @@ def spans_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
     n_words = [r[0] for r in terms.select(F.regexp_count("term", F.lit(WORD))).distinct().collect()]
-    known = spark.sparkContext.broadcast(_term_filter(terms))
+    known = spark.sparkContext.broadcast(term_filter(terms))
 
     def slices(batches: Iterator) -> Iterator:
         import zlib

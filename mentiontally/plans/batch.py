@@ -17,6 +17,7 @@ from mentiontally.operators import counts as C
 from mentiontally.operators import ingest_stats as I
 from mentiontally.operators import lookups as L
 from mentiontally.operators import mentions as M
+from mentiontally.operators import misses as X
 from mentiontally.operators.gazetteer import (gazetteer_terms as usable_terms, load_terms_from_table,
                                               validate_gazetteer as gazetteer_problems)
 from mentiontally.operators.tagging import spread_for_tagging
@@ -258,6 +259,19 @@ def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lookup_misses(_replies(spark, tables_dir))
 
 
+def explain_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each missed key with how the messages use it and the counted place that was probably meant.
+
+    Texts are tagged and searched in one pass. Totals and uses both come from what it wrote.
+    """
+    terms, requests = load_terms_from_table(spark, tables_dir), read_table(spark, tables_dir, "lookups")
+    tagged = M.tag_texts(M.message_texts(_messages(spark, tables_dir)), terms)
+    found = write_table(X.with_key_uses(tagged, requests.select("args").distinct()), new_run_dir(spark, "key-uses"))
+    totals = C.location_counts(found)
+    replies = L.lookup_totals(requests, totals.withColumnRenamed("occurrences", "total"), max_places=terms.n_terms)
+    return X.explained_misses(L.lookup_misses(replies), found, totals)
+
+
 def client_lookup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: requests, hits, distinct keys asked, first and last request time."""
     return L.client_lookup_stats(_replies(spark, tables_dir))
