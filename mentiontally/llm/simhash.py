@@ -73,14 +73,16 @@ def links(classes: DataFrame, max_distance: int = 3) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints at most ``max_distance`` (up to 3) bits apart.
 
     An entry that leaves a bit out pairs only fingerprints that differ there,
-    so equal halves meet once, as a whole.
+    so equal halves meet once, as a whole. Each side has about 33 times as many rows as
+    ``classes``, which Spark's estimate of its size leaves out. So the join is told to sort both sides,
+    rather than to send one of them whole to the driver and every worker.
     """
     if max_distance > 3:
         raise ValueError("two segments find at most 3 differing bits")
     left = _entries(classes, 0).withColumnRenamed("fingerprint", "a")
     right = _entries(classes, 1).withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return left.join(right, "key").filter(near & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    return left.hint("merge").join(right, "key").filter(near & (F.col("a") != F.col("b"))).select("a", "b").distinct()
 
 
 def components(prints: DataFrame, max_distance: int = 3) -> DataFrame:

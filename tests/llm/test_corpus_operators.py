@@ -76,6 +76,13 @@ def test_simhash_components_equal_all_pairs(spark, docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_index_entries_of_fingerprints_are_never_broadcast(spark, capsys):
+    classes = simhash.stored(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "simhash")
+    simhash.links(classes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_decontamination_equals_exact_containment(spark, docs, texts, empty):
     items = [(1, " ".join(texts[42].split()[900:930])), (2, texts[3]), (3, "one two"), (4, None), (5, "never seen in any of them")]
     bench = spark.createDataFrame(items, "item_id long, text string")
