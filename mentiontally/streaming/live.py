@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from mentiontally.operators.gazetteer import TermList
 from mentiontally.operators.tagging import mentions_of_class, tag_entities
+from mentiontally.session import rocksdb_state
 from mentiontally.sources.messages import decoded_text
 from mentiontally.streaming import tables as TB
 from mentiontally.streaming.pipelines import PipelineConfig, publish_counts, run_query
@@ -120,7 +121,9 @@ def serve_lookups(stream: DataFrame, terms: TermList, cfg: PipelineConfig, reque
 
     answered = mentions_and_requests(stream, terms, request_topic, cfg.tag_partitions).groupBy("place").transformWithStateInPandas(
         PlaceTotals(), "place string, n bigint, request_id bigint, asks boolean", "append", "none")
-    return run_query(answered.writeStream.queryName(cfg.job_name).option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch), **run)
+    writer = answered.writeStream.queryName(cfg.job_name).option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch)
+    with rocksdb_state(spark):
+        return run_query(writer, **run)
 
 
 def lookup_records(requests: DataFrame, topic: str) -> DataFrame:

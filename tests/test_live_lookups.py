@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mentiontally.operators.gazetteer import load_terms
 from mentiontally.plans import streams
+from mentiontally.session import STATE_STORE
 from mentiontally.sources.tables import MESSAGES_SCHEMA
 from mentiontally.streaming import tables as TB
 from mentiontally.streaming.live import serve_lookups
@@ -67,6 +68,19 @@ def test_replies_do_not_depend_on_batches(spark, terms, scratch, cuts):
     assert published.groupBy("key").agg(F.sum(F.get_json_object("value", "$.count").cast("long"))).rdd.collectAsMap() == TOTALS
 
 
+def test_sessions_with_another_state_store(spark, terms, scratch):
+    before = spark.conf.get(STATE_STORE)
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, plain)
+    try:
+        cfg = PipelineConfig("live", f"{scratch}/out")
+        serve_lookups(read_text_stream(spark, land(spark, f"{scratch}/in", [])), terms, cfg, "asked")
+        assert spark.conf.get(STATE_STORE) == plain
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    assert replies(spark, cfg.root) == REPLIES
+
+
 def test_a_stopped_stream_neither_counts_nor_replies_twice(spark, terms, scratch):
     landing = land(spark, f"{scratch}/in", [5, 10, 13])
     cfg = PipelineConfig("live", f"{scratch}/out", merge_every=1)
