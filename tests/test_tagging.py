@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import brute_location_counts, brute_message_spans, brute_spans
 from mentiontally.operators import mentions as M
+from mentiontally.operators import tagging
 from mentiontally.operators.gazetteer import load_terms
 from mentiontally.plans import batch as B
 
@@ -143,3 +145,17 @@ def test_failed_records_are_kept_as_rejects(spark):
     assert rows[1]["spans"] is None and "refused" in rows[1]["tag_error"]
     assert [s["mention"] for s in rows[0]["spans"]] == ["London", "Paris"]
     assert [s["mention"] for s in rows[2]["spans"]] == ["Paris"]
+
+
+def test_a_task_holds_few_rows_at_a_time():
+    class Terms:
+        value = (("London", "LOCATION"),)
+
+    texts = ["London", None, "in London", ""] * 1000
+    batch = pa.record_batch({"msg_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tagged = list(tagging._tagger([Terms], "text", "msg_id")([batch]))
+    assert max(part.num_rows for part in tagged) <= 1000
+    assert pa.Table.from_batches(tagged).drop_columns(["spans", "tag_error"]).to_pydict() == batch.to_pydict()
+    span = {"label": "LOCATION", "span_begin": 0, "span_end": 6, "mention": "London"}
+    later = span | {"span_begin": 3, "span_end": 9}
+    assert [s for part in tagged for s in part["spans"].to_pylist()] == [[span], [], [later], []] * 1000
