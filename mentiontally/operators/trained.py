@@ -8,7 +8,7 @@ from their shape, affixes, clusters and neighbours.
 
 ``sequence_features`` builds the features of labelled tokens with Spark expressions, for
 training and for tagging sequences of any length. Messages are tagged where they lie, with
-the same features built by ``token_feature_lists``; tests hold the two equal. The saved model is a
+the same features summed word by word (``WordWeights``); tests hold the two equal. The saved model is a
 table (feature, label, weight); the bias is the feature ``BIAS`` and the
 previous label the features ``PL=<label>`` (``PL=START`` at a sequence
 start). Runs of one non-O label become a span.
@@ -17,6 +17,7 @@ start). Runs of one non-O label become a span.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -210,16 +211,24 @@ class Decoder:
         static = np.tile(self.bias, (n, 1))
         if rows:
             np.add.at(static, np.array(owners), self.matrix[np.array(rows)])
+        return self.given_previous(static)
+
+    def given_previous(self, static):
+        """Per-token log P(label | previous label, features) from the summed weights of the features."""
+        import numpy as np
+
         logits = static[:, None, :] + self.trans[None, :, :]
         logits -= logits.max(axis=2, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
 
     def viterbi(self, feature_lists: list[list[str]]) -> list[str]:
         """Most likely label sequence under the locally normalised model."""
-        n = len(feature_lists)
-        if n == 0:
-            return []
-        logp = self.scores(feature_lists).tolist()
+        return self.best_path(self.scores(feature_lists).tolist()) if feature_lists else []
+
+    @staticmethod
+    def best_path(logp: list) -> list[str]:
+        """The label sequence with the largest sum of ``scores``."""
+        n = len(logp)
         n_lab = len(LABELS)
         best = logp[0][0]
         back = []
@@ -244,14 +253,142 @@ class Decoder:
         return [LABELS[i] for i in reversed(path)]
 
 
-_DECODERS: dict[str, Decoder] = {}
+#: Tokens of texts that are decoded one by one; shorter ones advance together, a token each at a time.
+LONG_TEXT = 2_000
+
+
+def best_paths(logp, lengths: list[int]) -> list[list[str]]:
+    """``Decoder.best_path`` of several texts whose ``scores`` stand one after the other."""
+    import numpy as np
+
+    lengths = np.array(lengths)
+    starts = np.cumsum(lengths) - lengths
+    together = np.flatnonzero((lengths > 0) & (lengths <= LONG_TEXT))
+    together = together[np.argsort(-lengths[together], kind="stable")]
+    path = np.zeros(len(logp), np.int64)
+    if len(together):
+        first, size = starts[together], lengths[together]
+        running = np.searchsorted(-size, -np.arange(size[0]), side="left")  # texts longer than each position
+        back = np.zeros((len(logp), len(LABELS)), np.int64)
+        best = logp[first, 0]
+        for t in range(1, size[0]):
+            at = first[:running[t]] + t
+            step = best[:running[t], :, None] + logp[at, 1:]
+            back[at] = step.argmax(axis=1)
+            best[:running[t]] = step.max(axis=1)
+        y = best.argmax(axis=1)
+        path[first + size - 1] = y
+        for t in range(size[0] - 1, 0, -1):
+            at = first[:running[t]] + t
+            y[:running[t]] = back[at, y[:running[t]]]
+            path[at - 1] = y[:running[t]]
+    names = np.array(LABELS, object)[path].tolist()
+    return [Decoder.best_path(logp[a:a + n].tolist()) if n > LONG_TEXT else names[a:a + n]
+            for a, n in zip(starts.tolist(), lengths.tolist())]
+
+
+class WordWeights(dict):
+    """Labels of whole texts, with the weights of each distinct word's features summed once.
+
+    All features of a token come from single words: its own, its neighbours' or those of the bags
+    around it. So each word has one summed weight per label for each of these ``PLACES``, and a token's
+    score adds up those of the words around it. The result equals
+    ``Decoder.viterbi`` over ``token_feature_lists``. The dictionary maps words to their rows.
+    """
+
+    PLACES = OWN, RECURS, BEFORE, AFTER, LEFT, RIGHT = range(6)
+    #: Words kept; past this the table starts anew, so that a worker's memory is bounded.
+    MOST_WORDS = 200_000
+    #: Tokens scored at a time, but for longer texts.
+    TOKENS_AT_ONCE = 20_000
+
+    def __init__(self, decoder: Decoder, spellings: dict, clusters: dict, width: int = X.CONTEXT_WIDTH):
+        super().__init__()
+        self.decoder, self.spellings, self.clusters, self.width = decoder, spellings, clusters, width
+        self._start()
 
+    def _start(self) -> None:
+        import numpy as np
 
-def _decoder(broadcast, token: str) -> Decoder:
-    dec = _DECODERS.get(token)
-    if dec is None:
-        dec = _DECODERS[token] = Decoder(broadcast.value)
-    return dec
+        self.clear()
+        self.norms: dict[str, int] = {}
+        self.norm_of = np.zeros(1024, np.int64)
+        self.table = np.zeros((len(self.PLACES), 1024, len(LABELS)))
+
+    def __missing__(self, word: str) -> int:
+        import numpy as np
+
+        row = self[word] = len(self)
+        if row == len(self.norm_of):
+            self.norm_of = np.concatenate([self.norm_of, np.zeros_like(self.norm_of)])
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)], axis=1)
+        norm = self.spellings.get(word, word)
+        shape = _shape(norm)
+        self.norm_of[row] = self.norms.setdefault(norm, len(self.norms))
+        index = self.decoder.index
+        for place, features in (
+                (self.OWN, [f"W={norm}", f"SH={shape}", f"C={self.clusters.get(word, -1)}", *_affixes(norm)]),
+                (self.RECURS, ["REC"] if _capitalised(word) else []),
+                (self.BEFORE, [f"PW={norm}", f"PSH={shape}"]), (self.AFTER, [f"NW={norm}", f"NSH={shape}"]),
+                (self.LEFT, [f"LB={norm}"]), (self.RIGHT, [f"RB={norm}"])):
+            known = [index[f] for f in features if f in index]
+            if known:
+                self.table[place, row] = self.decoder.matrix[known].sum(axis=0)
+        return row
+
+    def _static(self, words: list[str], lengths: list[int]):
+        """Summed weights per token of several texts, one after the other."""
+        import numpy as np
+
+        n = len(words)
+        at = np.fromiter(map(self.__getitem__, words), np.int64, n)
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        norm = self.norm_of[at]
+        _, code, count = np.unique(text * len(self) + at, return_inverse=True, return_counts=True)
+        own, recurs, before, after, left, right = self.table
+        static = self.decoder.bias + own[at] + recurs[at] * (count[code] > 1)[:, None]
+        for k in range(1, min(self.width, n - 1) + 1):
+            near, far = at[:n - k], at[k:]
+            one_text = text[:n - k] == text[k:]
+            if k == 1:
+                static[1:] += before[near] * one_text[:, None]
+                static[:-1] += after[far] * one_text[:, None]
+            first_left, first_right = one_text.copy(), one_text.copy()  # a bag holds each word once
+            for m in range(1, k):
+                first_left &= norm[:n - k] != norm[k - m:n - m]
+                first_right &= norm[k:] != norm[m:n - k + m]
+            static[k:] += left[near] * first_left[:, None]
+            static[:n - k] += right[far] * first_right[:, None]
+        return static
+
+    def labels(self, texts: Iterator[list[str]]) -> Iterator[list[str]]:
+        """The most likely labels of the tokens of each text."""
+        words: list[str] = []
+        lengths: list[int] = []
+        for tokens in texts:
+            words += tokens
+            lengths.append(len(tokens))
+            if len(words) >= self.TOKENS_AT_ONCE:
+                yield from self._paths(words, lengths)
+                words, lengths = [], []
+        yield from self._paths(words, lengths)
+
+    def _paths(self, words: list[str], lengths: list[int]) -> Iterator[list[str]]:
+        if len(self) > self.MOST_WORDS:
+            self._start()
+        if not words:
+            return iter([[]] * len(lengths))
+        return iter(best_paths(self.decoder.given_previous(self._static(words, lengths)), lengths))
+
+
+_LABELLERS: dict[str, WordWeights] = {}
+
+
+def _labeller(weights, spellings, clusters, token: str) -> WordWeights:
+    """The weights per word of a broadcast model, kept by each Python worker."""
+    if token not in _LABELLERS:
+        _LABELLERS[token] = WordWeights(Decoder(weights.value), spellings.value, clusters.value)
+    return _LABELLERS[token]
 
 
 def label_runs(labels: list[str]) -> list[tuple[str, int, int]]:
@@ -291,15 +428,24 @@ def _shape(word: str) -> str:
     return "".join(out)
 
 
+def _affixes(norm: str) -> list[str]:
+    k = min(6, len(norm))
+    return [f"P={norm[:j]}" for j in range(1, k + 1)] + [f"S={norm[-j:]}" for j in range(1, k + 1)]
+
+
+def _capitalised(word: str) -> bool:
+    import unicodedata
+
+    return bool(word) and unicodedata.category(word[0]) in ("Lu", "Lt")
+
+
 def token_feature_lists(tokens: list[str], spellings: dict, clusters: dict,
                         width: int = X.CONTEXT_WIDTH) -> list[list[str]]:
     """The features of ``sequence_features`` for one sequence, in plain Python.
 
-    Used where a whole text is at hand in one row (tagging messages), so the
-    features need no shuffle; tests hold it equal to the Spark version.
+    The plain statement of what ``WordWeights`` adds up word by word; tests hold
+    it equal to that and to the Spark version.
     """
-    import unicodedata
-
     norms = [spellings.get(t, t) for t in tokens]
     shapes = [_shape(n) for n in norms]
     counts: dict[str, int] = {}
@@ -314,11 +460,9 @@ def token_feature_lists(tokens: list[str], spellings: dict, clusters: dict,
         if i + 1 < n:
             f += [f"NW={norms[i + 1]}", f"NSH={shapes[i + 1]}"]
         f.append(f"C={clusters.get(tok, -1)}")
-        if tok and unicodedata.category(tok[0]) in ("Lu", "Lt") and counts[tok] > 1:
+        if _capitalised(tok) and counts[tok] > 1:
             f.append("REC")
-        k = min(6, len(norm))
-        f += [f"P={norm[:j]}" for j in range(1, k + 1)]
-        f += [f"S={norm[-j:]}" for j in range(1, k + 1)]
+        f += _affixes(norm)
         f += [f"LB={w}" for w in sorted(set(norms[max(0, i - width):i]))]
         f += [f"RB={w}" for w in sorted(set(norms[i + 1:i + 1 + width]))]
         out.append(f)
@@ -346,7 +490,7 @@ def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFr
     size-checked). No token leaves its text, so nothing is shuffled.
     Replayed deliveries (equal ``key_col``) are decoded once per task.
     """
-    from mentiontally.operators.tagging import SPANS_TYPE
+    from mentiontally.operators.tagging import _MEMO_LIMIT, SPANS_TYPE, _slices
     from mentiontally.operators.tokens import TAGGER_PATTERN, word_tokens
 
     spark = texts.sparkSession
@@ -360,31 +504,32 @@ def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFr
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        decoder = _decoder(weights, token)
-        sp, cl = spell.value, clusters.value
+        labeller = _labeller(weights, spell, clusters, token)
         span_type = pa.list_(pa.struct([
             pa.field("label", pa.string(), False), pa.field("span_begin", pa.int32(), False),
             pa.field("span_end", pa.int32(), False), pa.field("mention", pa.string(), False)]))
         memo: dict = {}
-        for batch in batches:
+        for batch in _slices(batches):
             keys = batch.column(batch.schema.get_field_index(key_col)).to_pylist()
             values = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
-            out = []
+            if len(memo) > _MEMO_LIMIT:
+                memo.clear()
+            new: dict = {}
             for key, text in zip(keys, values):
-                if key in memo:
-                    out.append(memo[key])
-                    continue
-                spans = []
-                if text:
-                    toks = word_tokens(text, TAGGER_PATTERN)
-                    labels = decoder.viterbi(token_feature_lists([t for t, _, _ in toks], sp, cl))
-                    for lab, first, last in label_runs(labels):
-                        b, e = toks[first][1], toks[last][2]
-                        spans.append({"label": lab, "span_begin": b, "span_end": e, "mention": text[b:e]})
-                if len(memo) >= 65_536:
-                    memo.clear()
-                memo[key] = spans
-                out.append(spans)
+                if key not in memo:
+                    new.setdefault(key, text or "")
+            tokens: deque = deque()
+
+            def words():
+                for text in new.values():
+                    tokens.append(word_tokens(text, TAGGER_PATTERN))
+                    yield [t for t, _, _ in tokens[-1]]
+
+            for (key, text), labels in zip(new.items(), labeller.labels(words())):
+                toks = tokens.popleft()
+                memo[key] = [(lab, toks[first][1], toks[last][2], text[toks[first][1]:toks[last][2]])
+                             for lab, first, last in label_runs(labels)]
+            out = [memo[key] for key in keys]
             yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(out, type=span_type)],
                                              names=list(batch.schema.names) + ["spans"])
 

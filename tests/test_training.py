@@ -1,5 +1,7 @@
 """The trained tagger: held-out quality, saved model round trip, feature agreement."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +193,21 @@ def test_decoding_in_pieces_equals_decoding_whole_texts(spark, tables_dir):
                 for pos, label in enumerate(decoder.viterbi(TR.token_feature_lists(words, spellings, clusters)))}
     found = {(r["seq_id"], r["pos"]): r["predicted"] for r in TR.decode(held, model, spell, lex).collect()}
     assert found == expected and len(set(found.values())) > 1
+
+
+@pytest.mark.parametrize("long_text, most_words", [(2_000, 200_000), (10, 5)])
+def test_weights_per_word_equal_plain_features(monkeypatch, long_text, most_words):
+    """Made-up words and random weights; texts of no, one and many tokens, with repeats and spelling variants."""
+    rng = random.Random(5)
+    words = ["Harlow", "harlow", "grey", "gray", "of", ".", "1984", "Éa", "N.", "Tarnby"]
+    texts = [rng.choices(words, k=rng.choice([0, 1, 2, 3, 7, 40])) for _ in range(300)]
+    spellings, clusters = {"grey": "gray"}, {"of": 3, "grey": 4}
+    features = {f for t in texts for one in TR.token_feature_lists(t, spellings, clusters) for f in one}
+    names = sorted(features)[::2] + ["REC", "BIAS", *(f"PL={p}" for p in (TR.START, *TR.LABELS))]
+    decoder = TR.Decoder({f: [rng.gauss(0, 1) for _ in TR.LABELS] for f in names})
+    monkeypatch.setattr(TR, "LONG_TEXT", long_text)
+    monkeypatch.setattr(TR.WordWeights, "MOST_WORDS", most_words)
+    monkeypatch.setattr(TR.WordWeights, "TOKENS_AT_ONCE", 100)
+    expected = [decoder.viterbi(TR.token_feature_lists(t, spellings, clusters)) for t in texts]
+    assert list(TR.WordWeights(decoder, spellings, clusters).labels(iter(texts))) == expected
+    assert len({label for t in expected for label in t}) == len(TR.LABELS)
