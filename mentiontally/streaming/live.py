@@ -24,38 +24,47 @@ from mentiontally.streaming.pipelines import PipelineConfig, publish_counts, run
 _ROWS = "place string, day int, n bigint, request_id bigint, asks boolean"
 
 
-class PlaceTotals(StatefulProcessor):
-    """Mentions of one place per day. Counts a batch's mentions first, then answers its requests."""
-
-    def init(self, handle) -> None:
-        self.days = handle.getMapState("days", "day int", "n bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        import numpy as np
-        import pandas as pd
-
-        new, asked = {}, []
-        for part in rows:
-            for day, n in part.loc[~part["asks"]].groupby("day")["n"].sum().items():
-                new[int(day)] = new.get(int(day), 0) + int(n)
-            asked.append(part.loc[part["asks"], ["day", "request_id"]])
-        for day, n in new.items():
-            before = self.days.getValue((day,))
-            self.days.updateValue((day,), (n + (before[0] if before else 0),))
-        if new:
-            yield pd.DataFrame({"place": [key[0]], "n": [sum(new.values())], "request_id": [0], "asks": [False]})
-        if not any(map(len, asked)) or not self.days.exists():
-            return
-        totals = sorted((day[0], n[0]) for day, n in self.days.iterator())
-        days = np.array([day for day, _ in totals])
-        sums = np.concatenate([[0], np.cumsum([n for _, n in totals])])
-        for part in asked:
-            found = sums[np.searchsorted(days, part["day"].to_numpy(), side="right")]
-            replies = pd.DataFrame({"place": key[0], "n": found, "request_id": part["request_id"].to_numpy(), "asks": True})
-            yield replies[replies["n"] > 0]
+def place_totals() -> StatefulProcessor:
+    """A processor that keeps the mentions of each place and answers requests for it.
+
+    Spark also starts it in a process of its own beside the driver, which lacks packages sent
+    with ``addPyFile``. Since the class is made here, it is sent whole and not by its name.
+    """
 
-    def close(self) -> None:
-        pass
+    class PlaceTotals(StatefulProcessor):
+        """Mentions of one place per day. Counts a batch's mentions first, then answers its requests."""
+
+        def init(self, handle) -> None:
+            self.days = handle.getMapState("days", "day int", "n bigint")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator:
+            import numpy as np
+            import pandas as pd
+
+            new, asked = {}, []
+            for part in rows:
+                for day, n in part.loc[~part["asks"]].groupby("day")["n"].sum().items():
+                    new[int(day)] = new.get(int(day), 0) + int(n)
+                asked.append(part.loc[part["asks"], ["day", "request_id"]])
+            for day, n in new.items():
+                before = self.days.getValue((day,))
+                self.days.updateValue((day,), (n + (before[0] if before else 0),))
+            if new:
+                yield pd.DataFrame({"place": [key[0]], "n": [sum(new.values())], "request_id": [0], "asks": [False]})
+            if not any(map(len, asked)) or not self.days.exists():
+                return
+            totals = sorted((day[0], n[0]) for day, n in self.days.iterator())
+            days = np.array([day for day, _ in totals])
+            sums = np.concatenate([[0], np.cumsum([n for _, n in totals])])
+            for part in asked:
+                found = sums[np.searchsorted(days, part["day"].to_numpy(), side="right")]
+                replies = pd.DataFrame({"place": key[0], "n": found, "request_id": part["request_id"].to_numpy(), "asks": True})
+                yield replies[replies["n"] > 0]
+
+        def close(self) -> None:
+            pass
+
+    return PlaceTotals()
 
 
 def _combined(batches: Iterator) -> Iterator:
@@ -120,7 +129,7 @@ def serve_lookups(stream: DataFrame, terms: TermList, cfg: PipelineConfig, reque
             TB.merge_totals_snapshot(spark, cfg.root)
 
     answered = mentions_and_requests(stream, terms, request_topic, cfg.tag_partitions).groupBy("place").transformWithStateInPandas(
-        PlaceTotals(), "place string, n bigint, request_id bigint, asks boolean", "append", "none")
+        place_totals(), "place string, n bigint, request_id bigint, asks boolean", "append", "none")
     writer = answered.writeStream.queryName(cfg.job_name).option("checkpointLocation", cfg.checkpoint).foreachBatch(per_batch)
     with rocksdb_state(spark):
         return run_query(writer, **run)

@@ -1,9 +1,13 @@
 """Lookups answered while a stream counts, on made-up texts and requests."""
 
 import datetime
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from mentiontally.operators.gazetteer import load_terms
@@ -11,7 +15,7 @@ from mentiontally.plans import streams
 from mentiontally.session import STATE_STORE
 from mentiontally.sources.tables import MESSAGES_SCHEMA
 from mentiontally.streaming import tables as TB
-from mentiontally.streaming.live import serve_lookups
+from mentiontally.streaming.live import place_totals, serve_lookups
 from mentiontally.streaming.pipelines import PipelineConfig, read_replies
 from mentiontally.streaming.source import read_text_stream
 
@@ -81,6 +85,12 @@ def test_sessions_with_another_state_store(spark, terms, scratch):
     assert replies(spark, cfg.root) == REPLIES
 
 
+def test_the_processor_starts_where_the_package_is_missing():
+    bare = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer).close(); assert 'mentiontally' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(place_totals()), env=bare, cwd="/", check=True)
+
+
 def test_a_stopped_stream_neither_counts_nor_replies_twice(spark, terms, scratch):
     landing = land(spark, f"{scratch}/in", [5, 10, 13])
     cfg = PipelineConfig("live", f"{scratch}/out", merge_every=1)
