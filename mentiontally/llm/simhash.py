@@ -88,14 +88,15 @@ def links(classes: DataFrame, max_distance: int = 3) -> DataFrame:
 def components(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Add ``component_id``, the smallest ``doc_id`` linked over any number of steps, to ``doc_id, fingerprint``.
 
-    Rows with a null id take part; the id of a component that has no other is null.
+    Rows with a null id take part; the id of a component that has no other is null. Every side of the joins
+    grows with the documents, though its files are small. So they are sorted, not sent whole to the driver and every worker.
     """
     prints = stored(prints, "simhash")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
     roots = connected(links(classes, max_distance), "simhash").select(F.col("node").alias("fingerprint"), "root")
-    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("fingerprint", "component_id"), "fingerprint")
+    rooted = classes.hint("merge").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    ids = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash")
+    return prints.hint("merge").join(rooted.hint("merge").join(ids, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
@@ -115,7 +116,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     groups = components(fingerprints(numbered.select(place.alias("doc_id"), "text")))
     first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
-    return numbered.join(first, row, "left_semi").select(*docs.columns)
+    return numbered.hint("merge").join(first, row, "left_semi").select(*docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,12 @@ def test_index_entries_of_fingerprints_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_rows_of_near_duplicates_are_never_broadcast(spark, docs, capsys):
+    simhash.without_near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_decontamination_equals_exact_containment(spark, docs, texts, empty):
     items = [(1, " ".join(texts[42].split()[900:930])), (2, texts[3]), (3, "one two"), (4, None), (5, "never seen in any of them")]
     bench = spark.createDataFrame(items, "item_id long, text string")
