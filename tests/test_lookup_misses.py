@@ -3,6 +3,7 @@
 from collections import Counter
 
 from helpers import brute_spans, read_rows, usable_terms, word_char
+from mentiontally.operators import misses
 from mentiontally.plans import batch as B
 
 
@@ -54,6 +55,13 @@ def test_keys_of_any_shape(spark, scratch):
     assert ("old mill", 2, 0, 0, 1, "OLD MILL") in want and len(want) == len(asked) - 1
 
 
+def test_only_words_that_begin_a_key_are_looked_at():
+    text = "one (two) three"
+    edges = [(0, 3), (5, 8), (10, 15)]
+    found = misses._slices(text, edges, [1], [(0, 1, 0), (1, 1, 1), (0, 2, 0), (0, 3, 0)])
+    assert [text[begin:end] for begin, end in found] == ["two", "(two)", "two) three"]
+
+
 def test_misses_of_the_tables(spark, odd_dir):
     terms = usable_terms([(r["term"], r["label"]) for r in read_rows(odd_dir, "gazetteer")])
     texts = {r["msg_id"]: r["value"].decode("utf-8", "replace") for r in read_rows(odd_dir, "messages") if r["value"]}
