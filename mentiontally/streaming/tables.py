@@ -42,8 +42,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch_id") -> None:
-    """Replace the ``key=batch_id`` partition of a table with ``df``."""
-    df.write.mode("overwrite").parquet(f"{path}/{key}={batch_id}")
+    """Replace the ``key=batch_id`` partition of a table with ``df``. Texts take less room with zstd."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/{key}={batch_id}")
 
 
 def last_committed(spark: SparkSession, root: str) -> int:

@@ -221,3 +221,9 @@ def test_watermark_drops_records_later_than_the_limit(spark, terms, scratch, lat
     got = {(r["window_start"].hour, r["place"]): r["occurrences"]
            for r in P.latest_window_counts(spark, cfg.root).collect()}
     assert got == {(10, "London"): london, (12, "Paris"): 2}
+
+
+def test_batches_are_stored_with_strong_compression(spark, scratch):
+    TB.write_batch(spark.range(10), scratch, 0)
+    files = [r[0] for r in spark.read.parquet(f"{scratch}/batch_id=0").select("_metadata.file_path").distinct().collect()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
