@@ -22,8 +22,7 @@ from mentiontally.session import ship_package
 WIDTH, CLASSES, SINGLES = 16, 48, 24
 #: Inputs of a window, and how many of them repeat the window before.
 WINDOW, OVERLAP = 32, 8
-#: One training window is read for so many subwords of a text.
-TOKENS_PER_WINDOW = 512
+#: Each pass learns from another share of the windows, all passes together from every subword.
 PASSES = 2
 #: Windows computed at once, so that their arrays stay in the processor's cache.
 BATCH = 128
@@ -152,6 +151,18 @@ def trained(p: dict, batches, rate: float = 0.01) -> dict:
     return _unflat(p)
 
 
+def training_windows(sizes: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and first subword of each window that pass ``number`` learns from, for texts of these sizes.
+
+    Windows do not overlap, and every one belongs to exactly one pass.
+    """
+    windows = -(-sizes // WINDOW)
+    text = np.repeat(np.arange(len(sizes)), windows)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    own = (place + sizes[text]) % PASSES == number
+    return text[own], place[own] * WINDOW
+
+
 def _windows(starts: np.ndarray, first: np.ndarray, text: np.ndarray, ids: np.ndarray, counts: PairCounts):
     """Inputs, targets, which targets lie in the text, and prior, for windows that begin at ``first`` in their texts."""
     at = (starts[text] + first)[:, None] + np.arange(WINDOW)
@@ -307,7 +318,7 @@ def _counted(pairs: DataFrame, vocabulary: int) -> PairCounts:
 
 
 def _fitted(texts: DataFrame, counts: PairCounts) -> dict:
-    """Attention parameters, from all texts that are not held out."""
+    """Attention parameters, from every subword of the texts that are not held out."""
     training, spark, p = texts.filter("not held_out").select("ids"), texts.sparkSession, first_parameters()
     given_counts = spark.sparkContext.broadcast(counts)
 
@@ -318,11 +329,8 @@ def _fitted(texts: DataFrame, counts: PairCounts) -> dict:
             def windows():
                 for part in _parts(batches):
                     ids, starts = _read(part)
-                    sizes = np.diff(starts)
-                    text = np.repeat(np.arange(len(sizes)), -(-sizes // TOKENS_PER_WINDOW))
-                    rng = np.random.default_rng([number, *ids[:16].tolist()])
-                    first = (rng.random(len(text)) * np.maximum(sizes[text] - WINDOW + 1, 1)).astype(np.int64)
-                    mixed = rng.permutation(len(text))
+                    text, first = training_windows(np.diff(starts), number)
+                    mixed = np.random.default_rng([number, *ids[:16].tolist()]).permutation(len(text))
                     for i in range(0, len(mixed), 64):
                         pick = mixed[i:i + 64]
                         yield _windows(starts, first[pick], text[pick], ids, counts)

@@ -191,6 +191,15 @@ def test_language_scores(docs, texts, empty, monkeypatch):
         assert r["score"] == pytest.approx(got[r["doc_id"]]["score"], rel=1e-4)
 
 
+def test_language_scores_learn_from_every_subword_once():
+    sizes = np.array([0, 1, 31, 32, 33, 500, 2000])
+    seen = [np.zeros(n, int) for n in sizes]
+    for number in range(attention.PASSES):
+        for text, first in zip(*attention.training_windows(sizes, number)):
+            seen[text][first:first + attention.WINDOW] += 1
+    assert all((n == 1).all() for n in seen)
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     p = attention.first_parameters()
