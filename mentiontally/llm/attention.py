@@ -34,7 +34,11 @@ DISCOUNT = 0.75
 
 _SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
            "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: Inputs that each one attends to: itself and those before it.
+_EARLIER = np.tri(WINDOW, dtype=np.float32)
+_SCALE = np.float32(1 / np.sqrt(WIDTH))
+#: How subword ids, and numbers of texts within a block, are stored.
+_ID, _ROW = np.dtype("<i4"), np.dtype("<u2")
 
 
 def first_parameters() -> dict[str, np.ndarray]:
@@ -68,7 +72,7 @@ class PairCounts:
     def __init__(self, totals: np.ndarray, class_of: np.ndarray, at: np.ndarray, counts: np.ndarray, kinds: np.ndarray):
         """``counts`` pairs, ``kinds`` of them distinct, have ``before * CLASSES + class`` ``at``; ``before`` is the
         vocabulary's size at a text's start."""
-        self.vocabulary, self.class_of = len(totals), class_of
+        self.vocabulary, self.class_of, self.input_of = len(totals), class_of, np.append(class_of, CLASSES)
         sums = np.bincount(class_of, totals, CLASSES)
         sizes = np.bincount(class_of, minlength=CLASSES)
         self.share = ((totals + 1) / (sums + sizes)[class_of]).astype(np.float32)
@@ -96,12 +100,13 @@ class PairCounts:
 def _forward(p: dict, inputs: np.ndarray, prior: np.ndarray):
     """Weights of the next class at every input of a batch of windows, their sums, and what the gradient needs."""
     shape = inputs.shape
-    x = p["embed"][inputs] + p["place"]
+    x = p["embed"].take(inputs, 0)
+    x += p["place"]
     q, k, v = ((x.reshape(-1, WIDTH) @ p[n]).reshape(x.shape) for n in ("query", "key", "value"))
+    q *= _SCALE
     a = q @ k.transpose(0, 2, 1)
-    a *= np.float32(1 / np.sqrt(WIDTH))
-    a += _MASK
     np.exp(np.minimum(a, 60, out=a), out=a)
+    a *= _EARLIER
     sums = (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*shape, 1)
     h = a @ v
     h /= sums
@@ -122,22 +127,30 @@ def log_chances(p: dict, inputs: np.ndarray, targets: np.ndarray, prior: np.ndar
 
 def gradient(p: dict, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, prior: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean negative log-likelihood of ``targets`` where ``used``."""
-    dz, total, (x, q, k, v, a, sums, h) = _forward(p, inputs, prior)
-    dz /= total[..., None]
-    a /= sums
-    np.put_along_axis(dz, targets[..., None], np.take_along_axis(dz, targets[..., None], 2) - 1, 2)
-    dz *= (used / max(used.sum(), 1)).astype(np.float32)[..., None]
+    z, total, (x, q, k, v, a, sums, h) = _forward(p, inputs, prior)
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    g = {"out": flat(h).T @ flat(dz), "bias": flat(dz).sum(0)}
-    dh = dz @ p["out"].T
-    da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(2, keepdims=True)) * np.float32(1 / np.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-    g |= {n: flat(x).T @ flat(d) for n, d in (("query", dq), ("key", dk), ("value", dv))}
-    g["place"] = dx.sum(0)
-    g["embed"] = np.zeros(_SHAPES["embed"], np.float32)
-    np.add.at(g["embed"], inputs, dx)
+    share, rows, ones = (used / max(used.sum(), 1)).astype(np.float32), np.arange(inputs.size), np.ones(inputs.size, np.float32)
+    dz = flat(z)
+    dz *= (share / total).reshape(-1, 1)
+    dz[rows, targets.ravel()] -= share.ravel()
+    a /= sums
+    g = {"out": flat(h).T @ dz, "bias": ones @ dz}
+    dh = (dz @ p["out"].T).reshape(x.shape)
+    h -= x
+    h *= dh
+    ds = dh @ v.transpose(0, 2, 1)
+    ds -= (flat(h) @ np.ones(WIDTH, np.float32)).reshape(sums.shape)
+    ds *= a
+    # Queries, keys and values side by side, so that each product below is one of large matrices.
+    d = flat(np.concatenate([ds @ k * _SCALE, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh], 2))
+    names = "query", "key", "value"
+    g |= zip(names, np.split(flat(x).T @ d, 3, 1))
+    dx = d @ np.concatenate([p[n] for n in names], 1).T
+    dx += flat(dh)
+    g["place"] = dx.reshape(x.shape).sum(0)
+    chosen = np.zeros((inputs.size, CLASSES + 1), np.float32)
+    chosen[rows, inputs.ravel()] = 1
+    g["embed"] = chosen.T @ dx
     return g
 
 
@@ -169,7 +182,7 @@ def _windows(starts: np.ndarray, first: np.ndarray, text: np.ndarray, ids: np.nd
     inside = at < starts[text + 1][:, None]
     at = np.minimum(at, max(len(ids) - 1, 0))
     before = np.where(at > starts[text][:, None], ids[at - 1], counts.vocabulary)
-    inputs = np.append(counts.class_of, CLASSES)[before]
+    inputs = counts.input_of[before]
     return inputs, counts.class_of[ids[at]], inside, counts.prior[before]
 
 
@@ -222,10 +235,21 @@ def subword_classes(totals: np.ndarray, after: np.ndarray) -> np.ndarray:
     return class_of
 
 
+def _packed(flat: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values, which Spark stores and hands over much faster than lists of numbers."""
+    ends = (starts * flat.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(flat))])
+
+
+def _unpacked(values: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all values of ``_packed``, and how many each one has."""
+    return np.frombuffer(b"".join(values.to_pylist()), kind), pc.binary_length(values).to_numpy() // kind.itemsize
+
+
 def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all texts of a batch, and where each text starts."""
-    lists = batch.column("ids")
-    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+    ids, sizes = _unpacked(batch.column("ids"), _ID)
+    return ids.astype(np.int64), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 def _parts(batches, rows: int = 1000, size: int = 1_000_000):
@@ -233,8 +257,8 @@ def _parts(batches, rows: int = 1000, size: int = 1_000_000):
     for batch in batches:
         sizes = np.zeros(batch.num_rows, np.int64)
         for name in {"text", "ids"} & {*batch.schema.names}:
-            column = batch.column(name)
-            sizes += (pc.binary_length(column) if name == "text" else pc.list_value_length(column)).fill_null(0).to_numpy(zero_copy_only=False)
+            length = pc.binary_length(batch.column(name)).fill_null(0).to_numpy(zero_copy_only=False)
+            sizes += length // (1 if name == "text" else _ID.itemsize)
         ends, at = np.cumsum(sizes), 0
         while at < batch.num_rows:
             end = np.searchsorted(ends, ends[at] - sizes[at] + size, side="right")
@@ -256,34 +280,44 @@ def _tokenised(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFr
             n = part.num_rows
             ids, starts = tokenizer.encode(part.column("text"))
             ids, starts = np.insert(ids, starts[1:], tokenizer.vocabulary_size), starts + np.arange(n + 1)
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
             words, begins = white_space_words(pc.ascii_lower(part.column("text")))
             yield pa.record_batch({
                 "block": pa.array(np.full(n, block)), "row": pa.array(np.arange(n, dtype=np.int32)), "doc_id": part.column("doc_id"),
-                "held_out": part.column("held_out"), "n_words": pa.array(np.diff(begins)), "ids": lists, "word": pa.nulls(n, pa.string()),
-                "trained": pa.nulls(n, pa.int64()), "holders": pa.nulls(n, pa.list_(pa.int32()))})
-            del ids, lists
+                "held_out": part.column("held_out"), "n_words": pa.array(np.diff(begins)), "ids": _packed(ids.astype(_ID), starts), "word": pa.nulls(n, pa.string()),
+                "trained": pa.nulls(n, pa.int64()), "holders": pa.nulls(n, pa.binary())})
+            del ids
             coded = words.dictionary_encode()
             del words
             codes, of = coded.indices.to_numpy(), np.repeat(np.arange(n, dtype=np.int32), np.diff(begins))
             train = ~part.column("held_out").to_numpy(zero_copy_only=False)
             k = len(coded.dictionary)
-            holders = (np.sort(codes.astype(np.int64) * n + of) % n).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=k))]).astype(np.int32)), pa.array(holders))
+            holders = (np.sort(codes.astype(np.int64) * n + of) % n).astype(_ROW)
+            holders = _packed(holders, np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=k))]))
             yield pa.record_batch({
                 "block": pa.array(np.full(k, block)), "row": pa.nulls(k, pa.int32()), "doc_id": pa.nulls(k, part.column("doc_id").type),
-                "held_out": pa.nulls(k, pa.bool_()), "n_words": pa.nulls(k, pa.int64()), "ids": pa.nulls(k, pa.list_(pa.int32())),
+                "held_out": pa.nulls(k, pa.bool_()), "n_words": pa.nulls(k, pa.int64()), "ids": pa.nulls(k, pa.binary()),
                 "word": coded.dictionary.cast(pa.string()), "trained": pa.array(np.bincount(codes, train[of], k).astype(np.int64)),
-                "holders": lists})
+                "holders": holders})
             block += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(
-        read, f"block bigint, row int, doc_id {kind}, held_out boolean, n_words bigint, ids array<int>, word string, trained bigint,"
-              " holders array<int>")
+        read, f"block bigint, row int, doc_id {kind}, held_out boolean, n_words bigint, ids binary, word string, trained bigint,"
+              " holders binary")
     return stored(rows, "attention", compression="zstd")
 
 
+def _sums_by_text(batches):
+    """Sums of ``log`` over the occurrences of words in each text, and their number, for rows ``block, log, holders``."""
+    for batch in batches:
+        rows, times = _unpacked(batch.column("holders"), _ROW)
+        blocks, block = np.unique(batch.column("block").to_numpy(), return_inverse=True)
+        texts, at, known = np.unique((np.repeat(block, times) << 16) + rows, return_inverse=True, return_counts=True)
+        logs = np.bincount(at, np.repeat(batch.column("log").to_numpy(), times), len(texts))
+        yield pa.record_batch({"block": pa.array(blocks[texts >> 16]), "row": pa.array((texts & 0xFFFF).astype(np.int32)),
+                               "logs": pa.array(logs), "known": pa.array(known)})
+
+
 def _pairs(texts: DataFrame, vocabulary: int) -> DataFrame:
     """``block, pair, n``: how often each block of texts has each pair of subwords; a pair may have several rows."""
     def count(batches):
@@ -324,6 +358,7 @@ def _fitted(texts: DataFrame, counts: PairCounts) -> dict:
 
     for number in range(PASSES):
         def learn(batches, number=number, start=p):
+            word_tokenizer.cache_clear()  # this worker may have split texts before, and needs the memory now
             counts = given_counts.value
 
             def windows():
@@ -385,8 +420,9 @@ def language_scores(docs: DataFrame, held_out: Column, tokenizer_path: str | Non
     ends = texts.filter("not held_out").count()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    known = (words.join(counts, "word").select("block", F.log10(F.col("c") + 1).alias("log"), F.explode("holders").alias("row"))
-             .groupBy("block", "row").agg(F.sum("log").alias("logs"), F.count("*").alias("known")))
+    known = (words.join(counts, "word").select("block", F.log10(F.col("c") + 1).alias("log"), "holders")
+             .sortWithinPartitions("block").mapInArrow(_sums_by_text, "block bigint, row int, logs double, known bigint")
+             .groupBy("block", "row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")))
     n_tokens = F.col("n_words") + 1
     return scored.join(known, ["block", "row"], "left").select(
         "doc_id", "held_out", n_tokens.alias("n_tokens"),

@@ -200,6 +200,14 @@ def test_language_scores_learn_from_every_subword_once():
     assert all((n == 1).all() for n in seen)
 
 
+def test_texts_for_language_scores_are_stored_compactly(docs):
+    rows = attention._tokenised(docs, F.col("doc_id") % 7 == 2, attention.default_tokenizer())
+    assert dict(rows.dtypes)["ids"] == dict(rows.dtypes)["holders"] == "binary"
+    flat, starts = np.arange(7, dtype="<i4") * 70_000, np.array([0, 3, 3, 7])
+    got, sizes = attention._unpacked(attention._packed(flat, starts)[1:], flat.dtype)
+    assert got.tolist() == flat[3:].tolist() and sizes.tolist() == [0, 4]
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     p = attention.first_parameters()
