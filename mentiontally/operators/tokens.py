@@ -12,6 +12,7 @@ with one compiled pattern per Python worker.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,35 @@ def word_tokens(text: str, pattern: str = WORD_PATTERN) -> list[tuple[str, int,
     return [(m.group(), m.start(), m.end()) for m in _compiled(pattern).finditer(text)]
 
 
+def token_strings(text: str, pattern: str = WORD_PATTERN) -> list[str]:
+    """The tokens of ``word_tokens`` without their offsets, which take longer to find."""
+    return _compiled(pattern).findall(text)
+
+
+@functools.cache
+def _white_space():
+    """Whether each character up to U+3001 is white space; none is above."""
+    import numpy as np
+
+    return np.array([_compiled(r"\s").match(chr(code)) is not None for code in range(0x3002)])
+
+
+def token_places(text: str, tokens: list[str], wanted: list[int]) -> list[tuple[int, int]]:
+    """(begin, end) of the ``wanted`` of all ``tokens`` that ``TAGGER_PATTERN`` finds in ``text``.
+
+    Only white space lies between these tokens. So a token begins after as many other characters as the tokens before it have.
+    """
+    if not wanted:
+        return []
+    import numpy as np
+
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    filled = np.flatnonzero(~_white_space()[np.minimum(codes, 0x3001)])
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    begins = filled[(np.cumsum(sizes) - sizes)[wanted]]
+    return list(zip(begins.tolist(), (begins + sizes[wanted]).tolist()))
+
+
 def _tokenize(key_cols: list[str], text_col: str, pattern: str = WORD_PATTERN, gaps: bool = False):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa

@@ -16,6 +16,7 @@ start). Runs of one non-O label become a span.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -217,9 +218,10 @@ class Decoder:
         """Per-token log P(label | previous label, features) from the summed weights of the features."""
         import numpy as np
 
+        over_labels = lambda f, x: functools.reduce(f, np.moveaxis(x, 2, 0))[:, :, None]  # faster than along so short an axis
         logits = static[:, None, :] + self.trans[None, :, :]
-        logits -= logits.max(axis=2, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+        logits -= over_labels(np.maximum, logits)
+        return logits - np.log(over_labels(np.add, np.exp(logits)))
 
     def viterbi(self, feature_lists: list[list[str]]) -> list[str]:
         """Most likely label sequence under the locally normalised model."""
@@ -253,38 +255,64 @@ class Decoder:
         return [LABELS[i] for i in reversed(path)]
 
 
-#: Tokens of texts that are decoded one by one; shorter ones advance together, a token each at a time.
-LONG_TEXT = 2_000
+#: Tokens of a piece. Longer texts are decoded in several pieces, and all pieces advance together, a token each at a time.
+LONG_TEXT = 64
 
 
-def best_paths(logp, lengths: list[int]) -> list[list[str]]:
-    """``Decoder.best_path`` of several texts whose ``scores`` stand one after the other."""
+def best_paths(logp, lengths: list[int]):
+    """``Decoder.best_path`` of several texts whose ``scores`` stand one after the other, as places in ``LABELS``.
+
+    A text's first token does not depend on the token before it, so the texts are decoded as one
+    sequence. It is cut into equal pieces. The best way through a piece is found for each label before it, and
+    then the pieces are linked.
+    """
     import numpy as np
 
+    n, n_lab = len(logp), len(LABELS)
+    size = min(LONG_TEXT, n)
+    pieces = -(-n // size)
     lengths = np.array(lengths)
-    starts = np.cumsum(lengths) - lengths
-    together = np.flatnonzero((lengths > 0) & (lengths <= LONG_TEXT))
-    together = together[np.argsort(-lengths[together], kind="stable")]
-    path = np.zeros(len(logp), np.int64)
-    if len(together):
-        first, size = starts[together], lengths[together]
-        running = np.searchsorted(-size, -np.arange(size[0]), side="left")  # texts longer than each position
-        back = np.zeros((len(logp), len(LABELS)), np.int64)
-        best = logp[first, 0]
-        for t in range(1, size[0]):
-            at = first[:running[t]] + t
-            step = best[:running[t], :, None] + logp[at, 1:]
-            back[at] = step.argmax(axis=1)
-            best[:running[t]] = step.max(axis=1)
-        y = best.argmax(axis=1)
-        path[first + size - 1] = y
-        for t in range(size[0] - 1, 0, -1):
-            at = first[:running[t]] + t
-            y[:running[t]] = back[at, y[:running[t]]]
-            path[at - 1] = y[:running[t]]
-    names = np.array(LABELS, object)[path].tolist()
-    return [Decoder.best_path(logp[a:a + n].tolist()) if n > LONG_TEXT else names[a:a + n]
-            for a, n in zip(starts.tolist(), lengths.tolist())]
+    first = (np.cumsum(lengths) - lengths)[lengths > 0]
+    steps = np.zeros((pieces * size, n_lab, n_lab))
+    steps[:n] = logp[:, 1:]
+    steps[first] = logp[first, :1]
+    steps = np.ascontiguousarray(steps.reshape(pieces, size, n_lab, n_lab).transpose(1, 2, 3, 0))
+    best = steps[0]  # label before the piece, label, piece
+    back = np.zeros((size, n_lab, n_lab, pieces), np.int8)
+    for t in range(1, size):
+        new = best[:, :1] + steps[t, 0]
+        for p in range(1, n_lab):
+            other = best[:, p:p + 1] + steps[t, p]
+            np.copyto(back[t], p, where=other > new)
+            np.maximum(new, other, out=new)
+        best = new
+    links = np.concatenate([best[:1], best]).transpose(2, 0, 1)
+    y = np.array([LABELS.index(label) for label in Decoder.best_path(links.tolist())])
+    before, piece = np.concatenate([[0], y[:-1]]), np.arange(pieces)
+    path = np.zeros((size, pieces), np.int64)
+    for t in range(size - 1, 0, -1):
+        path[t] = y
+        y = back[t, before, y, piece]
+    path[0] = y
+    return path.T.ravel()[:n]
+
+
+def path_runs(path, lengths: list[int]) -> list[list[tuple[str, int, int]]]:
+    """``label_runs`` of each of several texts whose labels, as places in ``LABELS``, stand one after the other."""
+    import numpy as np
+
+    ends = np.cumsum(lengths)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    starts = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (text[1:] != text[:-1])]))
+    lasts = np.concatenate([starts[1:], [len(path)]]) - 1
+    named = path[starts] != LABELS.index("O")
+    starts, lasts = starts[named], lasts[named]
+    owner = text[starts]
+    offset = ends[owner] - np.array(lengths)[owner]
+    runs: list[list[tuple[str, int, int]]] = [[] for _ in lengths]
+    for i, y, a, b in zip(owner.tolist(), path[starts].tolist(), (starts - offset).tolist(), (lasts - offset).tolist()):
+        runs[i].append((LABELS[y], a, b))
+    return runs
 
 
 class WordWeights(dict):
@@ -363,22 +391,33 @@ class WordWeights(dict):
 
     def labels(self, texts: Iterator[list[str]]) -> Iterator[list[str]]:
         """The most likely labels of the tokens of each text."""
+        for path, lengths in self._paths(texts):
+            at = 0
+            for n in lengths:
+                yield [LABELS[y] for y in path[at:at + n]]
+                at += n
+
+    def runs(self, texts: Iterator[list[str]]) -> Iterator[list[tuple[str, int, int]]]:
+        """``label_runs`` of the most likely labels of each text."""
+        for path, lengths in self._paths(texts):
+            yield from path_runs(path, lengths) if len(path) else [[]] * len(lengths)
+
+    def _paths(self, texts: Iterator[list[str]]) -> Iterator[tuple]:
+        """Labels and lengths of as many texts at a time as hold ``TOKENS_AT_ONCE``."""
         words: list[str] = []
         lengths: list[int] = []
         for tokens in texts:
             words += tokens
             lengths.append(len(tokens))
             if len(words) >= self.TOKENS_AT_ONCE:
-                yield from self._paths(words, lengths)
+                yield self._path(words, lengths), lengths
                 words, lengths = [], []
-        yield from self._paths(words, lengths)
+        yield self._path(words, lengths), lengths
 
-    def _paths(self, words: list[str], lengths: list[int]) -> Iterator[list[str]]:
+    def _path(self, words: list[str], lengths: list[int]):
         if len(self) > self.MOST_WORDS:
             self._start()
-        if not words:
-            return iter([[]] * len(lengths))
-        return iter(best_paths(self.decoder.given_previous(self._static(words, lengths)), lengths))
+        return best_paths(self.decoder.given_previous(self._static(words, lengths)), lengths) if words else []
 
 
 _LABELLERS: dict[str, WordWeights] = {}
@@ -490,8 +529,8 @@ def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFr
     size-checked). No token leaves its text, so nothing is shuffled.
     Replayed deliveries (equal ``key_col``) are decoded once per task.
     """
-    from mentiontally.operators.tagging import _MEMO_LIMIT, SPANS_TYPE, _slices
-    from mentiontally.operators.tokens import TAGGER_PATTERN, word_tokens
+    from mentiontally.operators.tagging import _MEMO_LIMIT, SPANS_TYPE, row_slices
+    from mentiontally.operators.tokens import TAGGER_PATTERN, token_places, token_strings
 
     spark = texts.sparkSession
     ship_package(spark)
@@ -509,7 +548,7 @@ def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFr
             pa.field("label", pa.string(), False), pa.field("span_begin", pa.int32(), False),
             pa.field("span_end", pa.int32(), False), pa.field("mention", pa.string(), False)]))
         memo: dict = {}
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             keys = batch.column(batch.schema.get_field_index(key_col)).to_pylist()
             values = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
             if len(memo) > _MEMO_LIMIT:
@@ -518,17 +557,17 @@ def tag_texts_with_model(texts: DataFrame, model: TaggerModel, spellings: DataFr
             for key, text in zip(keys, values):
                 if key not in memo:
                     new.setdefault(key, text or "")
-            tokens: deque = deque()
+            texts: deque = deque()
 
             def words():
                 for text in new.values():
-                    tokens.append(word_tokens(text, TAGGER_PATTERN))
-                    yield [t for t, _, _ in tokens[-1]]
+                    texts.append(token_strings(text, TAGGER_PATTERN))
+                    yield texts[-1]
 
-            for (key, text), labels in zip(new.items(), labeller.labels(words())):
-                toks = tokens.popleft()
-                memo[key] = [(lab, toks[first][1], toks[last][2], text[toks[first][1]:toks[last][2]])
-                             for lab, first, last in label_runs(labels)]
+            for (key, text), runs in zip(new.items(), labeller.runs(words())):
+                places = token_places(text, texts.popleft(), [i for _, first, last in runs for i in (first, last)])
+                memo[key] = [(lab, begin, end, text[begin:end])
+                             for (lab, _, _), (begin, _), (_, end) in zip(runs, places[::2], places[1::2])]
             out = [memo[key] for key in keys]
             yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(out, type=span_type)],
                                              names=list(batch.schema.names) + ["spans"])

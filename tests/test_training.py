@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mentiontally.operators import trained as TR
 from mentiontally.plans import training as TP
+from mentiontally.operators.tokens import TAGGER_PATTERN, token_places, token_strings, word_tokens
 from mentiontally.sources.tables import read_table
 
 
@@ -211,3 +212,22 @@ def test_weights_per_word_equal_plain_features(monkeypatch, long_text, most_word
     expected = [decoder.viterbi(TR.token_feature_lists(t, spellings, clusters)) for t in texts]
     assert list(TR.WordWeights(decoder, spellings, clusters).labels(iter(texts))) == expected
     assert len({label for t in expected for label in t}) == len(TR.LABELS)
+
+
+def test_runs_of_many_texts_equal_those_of_each(monkeypatch):
+    """Made-up words and random weights; runs may touch the edges of texts and of pieces."""
+    rng = random.Random(7)
+    texts = [rng.choices(["Harlow", "of", "N.", "Tarnby"], k=k) for k in (0, 1, 90, 0, 3, 200, 64)]
+    features = {f for t in texts for one in TR.token_feature_lists(t, {}, {}) for f in one} | {f"PL={p}" for p in (TR.START, *TR.LABELS)}
+    decoder = TR.Decoder({f: [rng.gauss(0, 1) for _ in TR.LABELS] for f in sorted(features)})
+    expected = [TR.label_runs(decoder.viterbi(TR.token_feature_lists(t, {}, {}))) for t in texts]
+    assert list(TR.WordWeights(decoder, {}, {}).runs(iter(texts))) == expected and sum(map(len, expected)) > 20
+
+
+def test_places_of_tokens_equal_those_of_the_full_search():
+    text = "　Æa 12, x\x1c\x85\U0001f600é   'y'\r\n​z "
+    tokens = word_tokens(text, TAGGER_PATTERN)
+    strings = token_strings(text, TAGGER_PATTERN)
+    assert strings == [t for t, _, _ in tokens]
+    assert token_places(text, strings, [*range(len(tokens))]) == [(begin, end) for _, begin, end in tokens]
+    assert token_places("", [], []) == []
