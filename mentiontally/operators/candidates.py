@@ -11,6 +11,7 @@ import unicodedata
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentiontally.operators.tagging import row_slices
 from mentiontally.operators.tokens import word_tokens
 from mentiontally.session import ship_package
 
@@ -52,7 +53,7 @@ def message_names(tagged_texts: DataFrame) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in row_slices(batches):
             names = [unlisted_names(text, [(s["b"], s["e"]) for s in spans])
                      for text, spans in zip(batch.column("text").to_pylist(), batch.column("edges").to_pylist())]
             yield pa.record_batch({"msg_id": batch.column("msg_id"), "names": pa.array(names, pa.list_(pa.string()))})
